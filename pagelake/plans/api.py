@@ -113,3 +113,69 @@ def api_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.crossJoin(F.broadcast(total)).select(
         "field", "n_records", "n_responses", (F.col("n_records") / F.col("n_objects")).alias("share")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw api_responses table, stating
+# what the API queries return; tests compare the Spark jobs with it.
+
+_API_ELEMENTS_SQL = """
+WITH r AS (SELECT DISTINCT response_id, body FROM api_responses WHERE body IS NOT NULL AND json_valid(body)),
+t AS (SELECT response_id, body FROM r
+      WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.apps') = 'ARRAY'),
+i AS (SELECT response_id, body, unnest(range(CAST(json_array_length(body, '$.apps') AS BIGINT))) AS pos FROM t),
+e AS (SELECT response_id, CAST(pos AS INTEGER) AS pos, json_extract(body, '$.apps[' || pos || ']') AS e FROM i)
+"""
+
+API_RESPONSE_ROUTING_SQL = """
+WITH r AS (SELECT DISTINCT response_id, body FROM api_responses),
+v AS (SELECT response_id, body, coalesce(json_valid(body), false) AS ok FROM r),
+o AS (SELECT response_id, ok,
+             CASE WHEN ok THEN json_type(body) END AS jt,
+             CASE WHEN ok AND json_type(body) = 'OBJECT' THEN list_contains(json_keys(body), 'apps') ELSE false END AS has_apps,
+             CASE WHEN ok AND json_type(body) = 'OBJECT' AND json_type(body, '$.apps') = 'ARRAY'
+                  THEN json_array_length(body, '$.apps') ELSE 0 END AS n
+      FROM v)
+SELECT response_id, CASE WHEN has_apps THEN 'table' ELSE 'raw' END AS route, ok AS parse_ok,
+       CAST(n AS INTEGER) AS n_records
+FROM o
+"""
+
+API_RECORDS_SQL = _API_ELEMENTS_SQL + """
+SELECT response_id, pos,
+       CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.title') END AS title,
+       CASE WHEN json_type(e) = 'OBJECT' THEN TRY_CAST(json_extract_string(e, '$.product_id') AS BIGINT) END AS product_id,
+       CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.developer') END AS developer,
+       CASE WHEN json_type(e) = 'OBJECT' THEN TRY_CAST(json_extract_string(e, '$.rating') AS DOUBLE) END AS rating,
+       CASE WHEN json_type(e) = 'OBJECT' THEN TRY_CAST(json_extract_string(e, '$.reviews') AS BIGINT) END AS reviews,
+       CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.price') END AS price,
+       CASE WHEN json_type(e) = 'OBJECT' THEN json_extract_string(e, '$.category') END AS category
+FROM e
+"""
+
+STREAMED_API_RECORDS_SQL = """
+SELECT response_id, pos, title, product_id, developer, rating FROM (""" + API_RECORDS_SQL + """)
+"""
+
+FIRST_RECORD_PER_TITLE_SQL = """
+SELECT response_id, pos, title, product_id, developer, rating, reviews, price, category FROM (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY response_id, pos) AS rn
+  FROM (""" + API_RECORDS_SQL + """))
+WHERE rn = 1
+"""
+
+API_RECORD_FIELDS_SQL = _API_ELEMENTS_SQL + """
+SELECT response_id, pos,
+       CASE WHEN json_type(e) = 'OBJECT' THEN list_sort(list_distinct(json_keys(e))) END AS fields,
+       CASE WHEN json_type(e, '$.title') = 'VARCHAR' THEN json_extract_string(e, '$.title') END AS title
+FROM e
+"""
+
+API_FIELD_PROFILE_SQL = """
+WITH s AS (""" + API_RECORD_FIELDS_SQL + """),
+o AS (SELECT * FROM s WHERE fields IS NOT NULL),
+n AS (SELECT count(*) AS n_objects FROM o),
+f AS (SELECT response_id, unnest(fields) AS field FROM o)
+SELECT field, count(*) AS n_records, count(DISTINCT response_id) AS n_responses,
+       count(*) / any_value(n.n_objects) AS share
+FROM f, n GROUP BY field
+"""

@@ -83,8 +83,8 @@ CATALOGUE_COLUMNS = [
 ]
 
 
-def _catalogue_rows(facts: DataFrame, starts: DataFrame) -> DataFrame:
-    pages = chain_pages(facts, starts, "cards")
+def _catalogue_rows(facts: DataFrame, starts: DataFrame, chains: DataFrame | None = None) -> DataFrame:
+    pages = chain_pages(facts, starts, "cards", chains)
     return pages.select(
         "start_id", "page_no", "page_url", F.posexplode("cards").alias("pos", "c")
     ).select(

@@ -81,9 +81,14 @@ def crawl(facts: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
-def chain_pages(facts: DataFrame, starts: DataFrame, kind: str) -> DataFrame:
-    """Each chain page with one extracted kind: start columns, page_no, page_url, <kind>."""
-    chains = crawl(facts, starts)
+def chain_pages(facts: DataFrame, starts: DataFrame, kind: str, chains: DataFrame | None = None) -> DataFrame:
+    """Each chain page with one extracted kind: start columns, page_no, page_url, <kind>.
+
+    ``chains`` may be given when the starts were already crawled together
+    with other seeds (one doubling run for several crawls).
+    """
+    if chains is None:
+        chains = crawl(facts, starts)
     return (
         chains.join(starts, "start_url")
         .join(facts.select(F.col("url"), F.col(kind)), "url")

@@ -50,18 +50,19 @@ def clean_job_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def crawled_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawled_cards(spark: SparkSession, data_dir: str, facts: DataFrame | None = None, chains: DataFrame | None = None) -> DataFrame:
     """Cards of every job board's paginated listing, in crawl order keys."""
-    facts = page_facts(spark, data_dir, ["next_href", "jobs"])
-    pages = chain_pages(facts, starts_of_kind(spark, data_dir, "job_board"), "jobs")
+    if facts is None:
+        facts = page_facts(spark, data_dir, ["next_href", "jobs"])
+    pages = chain_pages(facts, starts_of_kind(spark, data_dir, "job_board"), "jobs", chains)
     return pages.select("start_id", "page_no", "page_url", F.posexplode("jobs").alias("pos", "j")).select(
         "start_id", "page_no", F.col("pos").cast("int"), *job_columns(F.col("page_url"), F.col("j"))
     )
 
 
-def keyword_matches(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
+def keyword_matches(spark: SparkSession, data_dir: str, keyword: str = KEYWORD, facts=None, chains=None) -> DataFrame:
     """Raw crawled cards whose title or description mentions ``keyword`` (literal, any case)."""
-    cards = crawled_cards(spark, data_dir)
+    cards = crawled_cards(spark, data_dir, facts, chains)
     return materialize(cards.filter(keyword_match(keyword, "title", "description")), "job-matches")
 
 
@@ -84,8 +85,8 @@ def first_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFram
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean_cards(keyword_matches(spark, data_dir))
+def postings(spark: SparkSession, data_dir: str, facts=None, chains=None) -> DataFrame:
+    cleaned = clean_cards(keyword_matches(spark, data_dir, KEYWORD, facts, chains))
     return materialize(first_per_key(cleaned, POSTING_KEY, ORDER), "job-postings")
 
 

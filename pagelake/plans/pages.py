@@ -193,3 +193,88 @@ def page_snapshot_upsert(spark: SparkSession, data_dir: str, table_dir: str | No
     write_next(new_ledger, f"{root}/ledger")
     write_next(new_snap, f"{root}/pages")
     return read_current(spark, f"{root}/pages").select(*SNAPSHOT_COLUMNS)
+
+
+def extract_records_generic(
+    spark: SparkSession,
+    data_dir: str,
+    container: str = "article.product_pod",
+    fields: dict | None = None,
+) -> DataFrame:
+    """Generic extraction: one row per ``container`` element on every usable current page.
+
+    ``fields`` maps output names to specs (see ``extract_records``); the
+    default pulls each product card's title, link, price text and rating class.
+    """
+    from pagelake.operators.extract import extract_records
+    from pagelake.sources.store import latest_ok_pages
+
+    fields = fields or {
+        "title": ("attr", "h3 a", "title"),
+        "href": ("attr", "h3 a", "href"),
+        "price_text": ("text", "p.price_color"),
+        "rating_class": ("attr", "p.star-rating", "class"),
+        "classes": ("attrs", "p", "class"),
+    }
+    pages = latest_ok_pages(read_crawl_pages(spark, data_dir))
+    return extract_records(pages, container, fields)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, stating what the
+# page-store queries return; tests compare the Spark jobs with it.
+
+SCAN_OK_PAGES_SQL = """
+SELECT url, status, html FROM (
+  SELECT url, status, html,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM crawl_pages)
+WHERE rn = 1 AND status = 200 AND html IS NOT NULL
+"""
+
+FETCH_STATUS_BY_HOST_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, url, status, fetched_at FROM crawl_pages)
+SELECT lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, status,
+       count(*) AS fetches, count(DISTINCT url) AS urls, max(fetched_at) AS last_fetched_at
+FROM f GROUP BY 1, 2
+"""
+
+PAGE_STORE_INGEST_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, url, status, html IS NOT NULL AS has_html, fetched_at, stored_at
+           FROM crawl_pages)
+SELECT fetch_id, url, lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, status,
+       coalesce(status = 200 AND has_html, false) AS ok, fetched_at,
+       CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date,
+       CAST(floor((epoch_us(stored_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS lateness_s
+FROM f WHERE regexp_extract(url, '://([^/?#]*)', 1) <> ''
+"""
+
+PAGE_SNAPSHOT_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, url, status, html, fetched_at FROM crawl_pages),
+w AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+             min(fetched_at) OVER (PARTITION BY url) AS first_fetched_at,
+             count(*) OVER (PARTITION BY url) AS n_fetches
+      FROM f)
+SELECT url, fetch_id, status, html, fetched_at, first_fetched_at, n_fetches FROM w WHERE rn = 1
+"""
+
+CURRENT_FETCH_PER_URL_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, url, status, fetched_at FROM crawl_pages),
+w AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+             count(*) OVER (PARTITION BY url) AS n_fetches
+      FROM f)
+SELECT url, fetch_id, status, fetched_at, n_fetches FROM w WHERE rn = 1
+"""
+
+FETCH_STATUS_HOURLY_SQL = """
+WITH f AS (SELECT fetch_id, any_value(url) AS url, any_value(status) AS status,
+                  any_value(fetched_at) AS fetched_at, any_value(strlen(html)) AS bytes
+           FROM crawl_pages GROUP BY fetch_id)
+SELECT lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host,
+       timezone('UTC', date_trunc('hour', timezone('UTC', fetched_at))) AS hour,
+       CASE WHEN status IS NULL THEN 'none'
+            WHEN status BETWEEN 200 AND 299 THEN '2xx' WHEN status BETWEEN 300 AND 399 THEN '3xx'
+            WHEN status BETWEEN 400 AND 499 THEN '4xx' WHEN status BETWEEN 500 AND 599 THEN '5xx'
+            ELSE 'other' END AS status_class,
+       count(*) AS fetches, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM f GROUP BY 1, 2, 3
+"""
