@@ -295,7 +295,7 @@ def _page_mapper(kinds, keep, hcol, out_schema):
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_type
 
-        from pagelake.functions.dom import parse_html
+        parse_html = dom.parse_html
 
         arrow_types = {f.name: to_arrow_type(f.dataType) for f in out_schema.fields if f.name in kinds}
         extractors = [(k, _EXTRACTORS[k]) for k in kinds]
@@ -361,7 +361,7 @@ def extract_records(
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_type
 
-        from pagelake.functions.dom import parse_html
+        parse_html = dom.parse_html
 
         rec_type = to_arrow_type(schema["records"].dataType)
         for batch in batches:
