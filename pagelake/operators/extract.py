@@ -20,6 +20,7 @@ character references, which the prefilter lets through as well.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Sequence
 
@@ -247,10 +248,17 @@ def _ship_package():
 
 
 def may_contain(html: Column, words: Iterable[str]) -> Column:
-    """JVM-side prefilter: the page mentions one of ``words`` (or hides classes in entities)."""
+    """JVM-side prefilter: the page mentions one of ``words`` (or hides
+    attribute values behind character references).
+
+    Class names match case-sensitively, so they are plain substring tests.
+    A word starting with ``<`` names a tag, which HTML spells in any case;
+    it is matched by a case-insensitive pattern (``lower`` on the whole body
+    would be far slower).
+    """
     cond = None
     for w in words:
-        c = html.contains(w)
+        c = html.rlike("(?i)" + re.escape(w)) if w.startswith("<") else html.contains(w)
         cond = c if cond is None else cond | c
     return cond | html.rlike(_ENCODED_ATTR)
 

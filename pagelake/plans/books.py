@@ -168,7 +168,7 @@ def price_alert_preview(spark: SparkSession, data_dir: str, threshold: float = P
 def detail_facts(spark: SparkSession, data_dir: str, rows: DataFrame, url_col: str) -> DataFrame:
     """Parsed detail facts of just the pages ``rows[url_col]`` points to."""
     urls = rows.select(F.col(url_col).alias("url")).filter(F.col("url").isNotNull())
-    return page_facts(spark, data_dir, ["detail"], words=None, urls=urls)
+    return page_facts(spark, data_dir, ["detail"], urls=urls)
 
 
 def enrich_with_details(books: DataFrame, facts: DataFrame, url_col: str) -> DataFrame:
@@ -246,7 +246,8 @@ def listing_positional_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pairs(spark, data_dir):
     starts = read_start_urls(spark, data_dir).filter(F.col("kind") == "listing").select("url")
-    facts = page_facts(spark, data_dir, ["headings", "prices", "ratings"], words=None, urls=starts)
+    # rows come from h3 elements, so a page without one yields nothing
+    facts = page_facts(spark, data_dir, ["headings", "prices", "ratings"], words=["<h3"], urls=starts)
     return facts.filter("ok").select(
         F.col("url").alias("page_url"), "prices", "ratings", F.posexplode("headings").alias("pos", "h")
     ).select(

@@ -1,10 +1,11 @@
 """Building blocks shared by the query plans.
 
-``page_facts`` is the one pass over page bodies a query makes: it picks
-the current version of every URL (one shuffle on url), keeps the body only
-for usable pages that may hold the requested elements, parses those once,
-and writes the compact result under the checkpoint folder.  Every later
-step -- chains, joins, aggregates -- reads that small table, never html.
+``page_facts`` is the one pass over page bodies a query makes: it parses
+the usable pages that may hold the requested elements where they are
+scanned, picks the current version of every URL from the compact parsed
+facts (one shuffle on url), and writes them under the checkpoint folder.
+Every later step -- chains, joins, aggregates -- reads that small table,
+never html.
 """
 
 from __future__ import annotations
@@ -37,26 +38,49 @@ def page_facts(
 ) -> DataFrame:
     """(url, ok, <kinds>) for every stored URL, judged on its latest fetch.
 
+    Pages are parsed where they are scanned, before any shuffle: every
+    usable fetch that may hold the requested elements is parsed in the
+    scan's own tasks, and only the compact extracted facts travel through
+    the one shuffle that picks each URL's latest fetch.  Page bodies never
+    cross the network; the price is parsing the few superseded versions of
+    re-fetched URLs as well.
+
     Kinds are null for unusable pages and for pages that cannot hold them
     (see ``parse_pages``).  ``words`` overrides the prefilter: a list of
     words, ``None``/``False`` to parse every usable page, ``True`` for the
-    kinds' own words.  ``urls`` (a one-column ``url`` DataFrame) restricts
-    the pass to those URLs before any page body is shuffled.
+    kinds' own words.  ``urls`` (a one-column ``url`` DataFrame) keeps only
+    the facts of those URLs.
     """
     pages = read_crawl_pages(spark, data_dir)
-    if urls is not None:
-        pages = pages.join(urls.select("url").distinct(), "url", "left_semi")
-    latest = latest_pages(pages, ("url", "status", "html"))
     if words is True:
         lists = [KIND_TYPES[k][1] for k in kinds]
         words = None if any(w is None for w in lists) else [w for ws in lists for w in ws]
     ok = is_ok()
     wanted = ok & may_contain(F.col("html"), words) if words else ok
-    src = latest.select("url", ok.alias("ok"), F.when(wanted, F.col("html")).alias("html"))
-    facts = parse_pages(src, kinds, keep=("url", "ok"), prefilter=False)
+    src = spread_for_parsing(pages.select("url", "fetched_at", "fetch_id", "status", "html")).select(
+        "url", "fetched_at", "fetch_id", ok.alias("ok"), F.when(wanted, F.col("html")).alias("html")
+    )
+    parsed = parse_pages(src, kinds, keep=("url", "fetched_at", "fetch_id", "ok"), prefilter=False)
+    if urls is not None:
+        parsed = parsed.join(urls.select("url").distinct(), "url", "left_semi")
+    facts = latest_pages(parsed, ("url", "ok", *kinds))
     return materialize(facts, "page-facts")
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give the Python parse at least two tasks per core.
+
+    A large store is scanned in many splits and is parsed where it lies.  A
+    small one may arrive as a single split (one parquet row group), which
+    would parse every page in one task; only then are the rows dealt out
+    round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(2 * cores)
+
+
 def ok_urls(facts: DataFrame) -> DataFrame:
     return facts.filter("ok").select("url")
 
