@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from pagelake.functions.text import parse_price, parse_rating, strip_text
 from pagelake.functions.urls import resolve_url
 from pagelake.operators import stats
+from pagelake.operators.extract import may_contain, parse_pages
 from pagelake.plans.common import (
     card_columns,
     chain_pages,
     detail_columns,
     page_facts,
+    spread_for_parsing,
     starts_of_kind,
 )
 from pagelake.session import materialize, output_path
 from pagelake.sinks.files import write_csv
-from pagelake.sources.store import read_start_urls
+from pagelake.sources.store import is_ok, read_crawl_pages, read_start_urls
 
 PRICE_ALERT_THRESHOLD = 50.0
 
@@ -279,3 +281,63 @@ def listing_details_export(spark: SparkSession, data_dir: str, out_dir: str | No
     out = materialize(out, "listing-details")
     write_csv(out, output_path(spark, "listing_details", out_dir))
     return out
+
+
+# -- price changes between successive fetches -------------------------------------------
+
+
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book price changes between successive successful fetches of the same listing page.
+
+    Every usable fetch holding a product card is parsed where it is scanned
+    (not only the latest one per URL).  Fetches of one URL are numbered by
+    (fetched_at, fetch_id) with ``dense_rank``, so stored copies of a fetch
+    share a number; a card then compares with the same detail link in the
+    URL's previous fetch.  All three windows are keyed by url first, so the
+    plan shuffles the extracted cards once, on url.
+    """
+    pages = read_crawl_pages(spark, data_dir).select("url", "fetched_at", "fetch_id", "status", "html")
+    src = spread_for_parsing(pages).filter(is_ok() & may_contain(F.col("html"), ["product_pod"]))
+    parsed = parse_pages(src, ["cards"], keep=("url", "fetched_at", "fetch_id"), prefilter=False)
+    listings = parsed.filter(F.size("cards") > 0)
+    by_url = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
+    cards = (
+        listings.withColumn("k", F.dense_rank().over(by_url))
+        .select("url", "k", "fetch_id", "fetched_at", F.posexplode("cards").alias("pos", "c"))
+        .select(
+            "url",
+            "k",
+            "fetch_id",
+            "fetched_at",
+            "pos",
+            resolve_url(F.col("url"), F.col("c.href")).alias("detail_url"),
+            F.col("c.title").alias("title"),
+            parse_price(F.col("c.price_text")).alias("price"),
+        )
+        .filter(F.col("detail_url").isNotNull())
+    )
+    first = Window.partitionBy("url", "k", "detail_url").orderBy("pos")
+    cards = cards.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1)
+    prev = Window.partitionBy("url", "detail_url").orderBy("k")
+    paired = cards.select(
+        "*",
+        F.lag("k").over(prev).alias("prev_k"),
+        F.lag("fetch_id").over(prev).alias("old_fetch_id"),
+        F.lag("price").over(prev).alias("old_price"),
+    )
+    changed = paired.filter(
+        (F.col("prev_k") == F.col("k") - 1)
+        & F.col("price").isNotNull()
+        & F.col("old_price").isNotNull()
+        & (F.col("price") != F.col("old_price"))
+    )
+    return changed.select(
+        "url",
+        "detail_url",
+        "title",
+        "old_fetch_id",
+        F.col("fetch_id").alias("new_fetch_id"),
+        "old_price",
+        F.col("price").alias("new_price"),
+        F.col("fetched_at").alias("changed_at"),
+    )

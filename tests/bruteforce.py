@@ -510,3 +510,31 @@ def unreachable_pages(s: Store):
                 todo.append(t)
     return [(u, host(u), None if pd.isna(r.status) else int(r.status), r.fetched_at)
             for u, r in s.latest.items() if u not in reached]
+
+
+def price_change_events(data_dir: str):
+    p = pd.read_parquet(f"{data_dir}/crawl_pages.parquet").drop_duplicates("fetch_id")
+    p = p[(p.status == 200) & p.html.notna()].sort_values(["fetched_at", "fetch_id"])
+    by_url = defaultdict(list)
+    for r in p.itertuples(index=False):
+        d = dom.parse_html(r.html)
+        cards = {}
+        for art in d.find_all(0, "article.product_pod"):
+            h3 = d.find(art, "h3")
+            a = d.find(h3, "a") if h3 is not None else None
+            u = resolve(r.url, None if a is None else d.attrs[a].get("href"))
+            if u is None or u in cards:
+                continue
+            pt = d.find(art, "p.price_color")
+            cards[u] = (None if a is None else d.attrs[a].get("title"), price(None if pt is None else d.text(pt)))
+        if d.find(0, "article.product_pod") is not None:
+            by_url[r.url].append((r.fetch_id, r.fetched_at, cards))
+    out = []
+    for url, fetches in by_url.items():
+        for (old_id, _, old), (new_id, at, new) in zip(fetches, fetches[1:]):
+            for u, (title, p_new) in new.items():
+                if u in old:
+                    p_old = old[u][1]
+                    if p_old is not None and p_new is not None and p_old != p_new:
+                        out.append((url, u, title, old_id, new_id, p_old, p_new, at))
+    return out

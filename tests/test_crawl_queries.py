@@ -115,3 +115,8 @@ def test_quote_graph_components(spark, store):
     scale, s = store
     nodes, edges = bf.graph(s)
     same(quotes.quote_graph_components(spark, data_dir(scale)), bf.components(nodes, edges))
+
+
+def test_price_change_events(spark, store):
+    scale, _ = store
+    same(books.price_change_events(spark, data_dir(scale)), bf.price_change_events(data_dir(scale)))
