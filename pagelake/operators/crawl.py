@@ -136,9 +136,20 @@ def reachable_urls(
     already dropped).  ``chain_edges``: (url, next_url) next links of usable
     pages, a subset of ``links`` used only as a shortcut.  ``states``:
     (url, ok) for every stored URL.  A page is expanded only when usable.
+
+    Breadth-first search, one hop per round; before each hop the frontier is
+    closed under next-link chains by doubling, so a paginated section of L
+    pages costs about log2(L) small rounds rather than L hops.  Only links to
+    stored pages are kept, once, before the search; every round is one job
+    that writes its table and counts its new rows while writing.
     """
+    spark = states.sparkSession
     stored = states.select("url")
     ok = states.filter("ok").select("url")
+    links = materialize(
+        links.join(stored.withColumnRenamed("url", "link"), "link", "left_semi").select("url", "link").distinct(),
+        "reach-links",
+    )
     levels = [materialize(chain_jumps(chain_edges, ok), "reach-jumps")]
 
     def level(k: int) -> DataFrame:
@@ -150,25 +161,23 @@ def reachable_urls(
     frontier = reached
     while True:
         # 1. close the frontier under next-link chains, by doubling
-        closed = materialize(frontier.join(ok, "url", "left_semi"), "reach-closure")
-        size = closed.count()
+        closed, m = materialize_observed(frontier.join(ok, "url", "left_semi"), "reach-closure", n=F.count(F.lit(1)))
         k = 0
-        while size > 0:
+        while m["n"] > 0:
             jumped = closed.join(level(k), "url").select(F.col("next_url").alias("url"))
             fresh = jumped.join(reached, "url", "left_anti").join(closed, "url", "left_anti").distinct()
-            grown = materialize(closed.unionByName(fresh), "reach-closure")
-            new_size = grown.count()
-            closed = grown
-            if new_size == size:
-                break
-            size = new_size
+            grown, m = materialize_observed(
+                closed.select("url", F.lit(False).alias("fresh")).unionByName(fresh.select("url", F.lit(True).alias("fresh"))),
+                "reach-closure",
+                n=F.count_if(F.col("fresh")),
+            )
+            closed = grown.select("url")
             k += 1
-        newly = materialize(frontier.unionByName(closed).distinct().join(reached, "url", "left_anti"), "reach-new")
+        # 2. everything closed is reached; one hop along every link of it
+        newly = closed.join(reached, "url", "left_anti")
         reached = materialize(reached.unionByName(newly), "reach-set")
-        # 2. one hop along every link of the pages just reached
-        expand = closed.unionByName(newly.join(ok, "url", "left_semi")).distinct()
-        hop = expand.join(links, "url").select(F.col("link").alias("url")).distinct()
-        frontier = materialize(hop.join(stored, "url", "left_semi").join(reached, "url", "left_anti"), "reach-frontier")
-        if frontier.count() == 0:
+        hop = closed.join(links, "url").select(F.col("link").alias("url")).distinct()
+        frontier, m = materialize_observed(hop.join(reached, "url", "left_anti"), "reach-frontier", n=F.count(F.lit(1)))
+        if m["n"] == 0:
             return reached
         reached = materialize(reached.unionByName(frontier), "reach-set")
