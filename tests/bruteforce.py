@@ -538,3 +538,140 @@ def price_change_events(data_dir: str):
                     if p_old is not None and p_new is not None and p_old != p_new:
                         out.append((url, u, title, old_id, new_id, p_old, p_new, at))
     return out
+
+
+# -- page-level extraction over every usable current page ----------------------------
+
+
+def listing_urls(s: Store):
+    return [u for u in s.ok_urls() if s.doc(u).find(0, "article.product_pod") is not None]
+
+
+def extract_book_links(s: Store):
+    out = []
+    for u in listing_urls(s):
+        d = s.doc(u)
+        for pos, h3 in enumerate(d.descendants(0, "h3")):
+            a = d.find(h3, "a")
+            title = s.attr(d, a, "title")
+            out.append((u, pos, None if title is None else title.strip(), resolve(u, s.attr(d, a, "href"))))
+    return out
+
+
+def extract_book_prices(s: Store):
+    return [(u, pos, d.text(p), price(d.text(p)))
+            for u in listing_urls(s) for d in [s.doc(u)] for pos, p in enumerate(d.find_all(0, "p.price_color"))]
+
+
+def extract_book_ratings(s: Store):
+    return [(u, pos, rating(d.attrs[p].get("class")))
+            for u in listing_urls(s) for d in [s.doc(u)] for pos, p in enumerate(d.find_all(0, "p.star-rating"))]
+
+
+def extract_book_details(s: Store):
+    out = []
+    for u in s.ok_urls():
+        if s.doc(u).find(0, "ul.breadcrumb") is None:
+            continue
+        det = s.detail(u)
+        out.append((u, det["main_category"], det["sub_category"], det["description"], det["stock"], det["img_url"]))
+    return out
+
+
+def extract_book_cards(s: Store):
+    return [(u, pos, c["title"], c["price"], c["rating"], c["stock"], c["detail_url"])
+            for u in listing_urls(s) for pos, c in enumerate(s.cards(u))]
+
+
+def extract_job_cards(s: Store):
+    keys = ["title", "company", "location", "date_posted", "apply_url", "description"]
+    return [(u, pos, *[j[k] for k in keys]) for u in s.ok_urls() for pos, j in enumerate(s.jobs(u))]
+
+
+def extract_quotes(s: Store):
+    return [(u, pos, q["text"], q["author_name"], q["author_url"], tuple(q["tags"]))
+            for u in s.ok_urls() for pos, q in enumerate(s.quotes(u))]
+
+
+def extract_author_pages(s: Store):
+    out = []
+    for u in s.ok_urls():
+        d = s.doc(u)
+        if d.find(0, "div.author-description") is None and d.find(0, "span.author-born-date") is None:
+            continue
+        a = s.author(u)
+        out.append((u, a["bio"], a["born_date"], a["born_location"], a["death_date"]))
+    return out
+
+
+# -- derived tables ----------------------------------------------------------------------
+
+
+def clean_job(j):
+    m = re.search(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", j["date_posted"])
+    desc = j["description"].lower()
+    contract = ("Full-Time" if "full-time" in desc else "Part-Time" if "part-time" in desc
+                else "Contract" if "contract" in desc else "Unknown")
+    apply = j["apply_url"] if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]", j["apply_url"]) else None
+    return {**j, "date_posted": m.group(0) if m else None, "contract_type": contract, "apply_url": apply}
+
+
+def job_keyword_matches(s: Store):
+    out = []
+    for sid, start in s.starts_of("job_board"):
+        for n, url in s.chain(start)[0]:
+            for pos, j in enumerate(s.jobs(url)):
+                if "python" in j["title"].lower() or "python" in j["description"].lower():
+                    out.append((sid, n, pos, j))
+    return out
+
+
+def job_dedup_report(s: Store):
+    groups = defaultdict(list)
+    for sid, n, pos, j in job_keyword_matches(s):
+        groups[(j["title"], j["company"], j["location"])].append(((sid, n, pos), j["description"]))
+    return [(*k, len(v), len({d for _, d in v}), *min(o for o, _ in v)) for k, v in groups.items() if len(v) >= 2]
+
+
+def company_posting_counts(s: Store):
+    groups = defaultdict(list)
+    for u, _, title, company, location, *_ in extract_job_cards(s):
+        groups[company].append((u, title, location))
+    return [(c, len(v), len({(t, l) for _, t, l in v}), len({u for u, _, _ in v})) for c, v in groups.items()]
+
+
+def median(xs):
+    xs = sorted(xs)
+    n = len(xs)
+    if not n:
+        return None
+    return xs[n // 2] if n % 2 else (xs[n // 2 - 1] + xs[n // 2]) / 2
+
+
+def hist(prices, bins=20):
+    prices = [p for p in prices if p is not None]
+    if not prices:
+        return []
+    lo, hi = min(prices), max(prices)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    w = (hi - lo) / bins
+    counts = [0] * bins
+    for p in prices:
+        counts[min(int((p - lo) / w), bins - 1)] += 1
+    return [(i, lo + i * w, lo + (i + 1) * w, counts[i]) for i in range(bins)]
+
+
+def pearson(pairs):
+    pairs = [(x, y) for x, y in pairs if x is not None and y is not None]
+    n = len(pairs)
+    if n < 2:
+        return n, None
+    mx = sum(x for x, _ in pairs) / n
+    my = sum(y for _, y in pairs) / n
+    sxy = sum((x - mx) * (y - my) for x, y in pairs)
+    sxx = sum((x - mx) ** 2 for x, _ in pairs)
+    syy = sum((y - my) ** 2 for _, y in pairs)
+    if sxx == 0 or syy == 0:
+        return n, None
+    return n, sxy / math.sqrt(sxx * syy)
