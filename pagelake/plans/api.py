@@ -106,12 +106,12 @@ def api_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field name appears across object records, to track schema drift."""
     s = materialize(scan_api_records(spark, data_dir), "api-scan")
     objects = s.filter(F.col("fields").isNotNull())
-    total = objects.agg(F.count("*").alias("n_objects"))
+    n_objects = objects.count()
     per = objects.select("response_id", F.explode("fields").alias("field")).groupBy("field").agg(
         F.count("*").alias("n_records"), F.countDistinct("response_id").alias("n_responses")
     )
-    return per.crossJoin(F.broadcast(total)).select(
-        "field", "n_records", "n_responses", (F.col("n_records") / F.col("n_objects")).alias("share")
+    return per.select(
+        "field", "n_records", "n_responses", (F.col("n_records") / F.lit(float(max(n_objects, 1)))).alias("share")
     )
 
 

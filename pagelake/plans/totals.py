@@ -31,19 +31,19 @@ def crawl_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     chains = materialize(crawl(facts, seeds), "all-chains")
     catalogue = materialize(_catalogue_rows(facts, starts_of_kind(spark, data_dir, "catalogue"), chains), "catalogue")
     quotes, _ = quote_crawl(spark, data_dir, facts, chains)
-    parts = [
-        cats.agg(F.count("*").alias("n_categories")),
-        category_books(facts, roots, chains).agg(F.count("*").alias("n_category_books")),
-        catalogue.agg(
-            F.count("*").alias("n_catalogue_books"),
-            F.count_if(F.col("stock") == 0).alias("n_out_of_stock"),
-            F.count_if(F.col("price") > F.lit(PRICE_ALERT_THRESHOLD)).alias("n_alerts"),
-        ),
-        postings(spark, data_dir, facts, chains).agg(F.count("*").alias("n_python_jobs")),
-        quotes.agg(F.count("*").alias("n_quotes")),
-    ]
-    # Each part is a single-row global aggregate, so joining them is 1 x 1.
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out
+    parts = {
+        "n_categories": cats,
+        "n_category_books": category_books(facts, roots, chains),
+        "n_catalogue_books": catalogue,
+        "n_out_of_stock": catalogue.filter(F.col("stock") == 0),
+        "n_alerts": catalogue.filter(F.col("price") > F.lit(PRICE_ALERT_THRESHOLD)),
+        "n_python_jobs": postings(spark, data_dir, facts, chains),
+        "n_quotes": quotes,
+    }
+    # One (name, n) row per total, then a single global aggregate turns the
+    # rows into columns: no join between the parts.
+    counted = None
+    for name, rows in parts.items():
+        one = rows.agg(F.count("*").alias("n")).select(F.lit(name).alias("name"), "n")
+        counted = one if counted is None else counted.unionByName(one)
+    return counted.agg(*[F.max(F.when(F.col("name") == name, F.col("n"))).alias(name) for name in parts])
