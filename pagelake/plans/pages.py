@@ -64,7 +64,9 @@ def page_store_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     good = staged.filter(F.col("host") != "")
     staged.filter(F.col("host") == "").write.mode("errorifexists").parquet(output_path(spark, "ingest_quarantine", out_dir))
     path = output_path(spark, "fetches", out_dir)
-    good.write.mode("errorifexists").partitionBy("fetch_date").parquet(path)
+    # Range-partitioning on (fetch_date, fetch_id) gives every task one or two
+    # date folders to write, and splits a busy date over several tasks.
+    good.repartitionByRange("fetch_date", "fetch_id").write.mode("errorifexists").partitionBy("fetch_date").parquet(path)
     return spark.read.parquet(path).select(
         "fetch_id", "url", "host", "status", "ok", "fetched_at", "fetch_date", "lateness_s"
     )
