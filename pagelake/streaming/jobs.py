@@ -1,12 +1,23 @@
 """Structured Streaming jobs over the page store and the API response store.
 
-Each job reads its table as a file stream, processes every micro-batch in
-``foreachBatch`` and merges the result into a versioned table (see
-``pagelake.sinks.tables``).  Exactly-once comes from two facts: the stream
-checkpoint replays an unfinished batch with the same batch id after a
-restart, and the merge writes version ``batch_id + 1`` -- a replayed batch
-whose version already exists is skipped.  Ledgers of already-merged fetch
-and response ids make repeated rows count once across batches, and every
+Each job reads its table as a file stream and runs to the end of the
+available input (``availableNow``), checkpointing under its root folder, so
+it can be stopped and restarted at any point.
+
+* Aggregations (current page per URL, fetch counts per host and hour) are
+  streaming dedups plus ``groupBy`` aggregations in update mode: Spark's
+  state store holds the per-key state and each micro-batch upserts only the
+  keys it changed into a versioned result table (``run_upsert_stream``).
+* Record extraction from API responses is append-only: a streaming dedup on
+  response_id, an explode, and parquet file sinks.
+* Job postings need a distinct count of page URLs per posting, which a
+  streaming aggregation cannot hold, so that job folds each micro-batch
+  into versioned tables with ledgers of merged fetch ids
+  (``run_merging_stream``).
+
+Exactly-once: the stream checkpoint replays an unfinished batch with the
+same batch id after a restart, and a sink that writes version
+``batch_id + 1`` skips a batch whose version is already complete.  Every
 merge is an associative, commutative fold, so micro-batch boundaries and
 arrival order never change the final table.
 """
@@ -108,29 +119,67 @@ def _new_ids(batch: DataFrame, ledger: DataFrame | None, key: str) -> tuple[Data
     return fresh, ids if ledger is None else ledger.unionByName(ids)
 
 
+def run_upsert_stream(aggregated: DataFrame, root: str, key: list[str]) -> DataFrame:
+    """Drive a streaming aggregation to the end of its input, upserting into a table.
+
+    The aggregation runs in update mode: Spark keeps the per-key state in
+    its state store, checkpointed under ``root``, and each micro-batch emits
+    only the keys it changed, already holding their new totals.  The sink
+    replaces those keys in the versioned result table and writes version
+    ``batch_id + 1``; a batch replayed after a restart finds its version
+    written and is skipped, so a restart neither loses nor repeats rows.
+    """
+    spark = aggregated.sparkSession
+    table = f"{root}/table"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        v = batch_id + 1
+        if _version_exists(spark, table, v):
+            return
+        prev = _latest(spark, root, ["table"])
+        out = batch
+        if prev is not None:
+            kept = spark.read.parquet(f"{table}/v={prev}").join(batch.select(*key), key, "left_anti")
+            out = kept.unionByName(batch)
+        out.write.mode("overwrite").parquet(f"{table}/v={v}")
+
+    q = (
+        aggregated.writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if _latest(spark, root, ["table"]) is None:
+        return spark.createDataFrame([], aggregated.schema)
+    return _read_final(spark, root, "table")
+
+
 # -- page snapshot ------------------------------------------------------------------
 
 
 def stream_page_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep the current-page table (latest fetch per URL) up to date from the page stream."""
+    """Keep the current-page table (latest fetch per URL) up to date from the page stream.
+
+    Stored copies of a fetch are dropped by a streaming dedup on fetch_id;
+    the per-URL state holds the winning fetch (greatest fetched_at, then
+    fetch_id), so a late row older than the current version changes nothing.
+    """
     root = root or work_path(spark, "stream-page-snapshot")
     src = stream_table(spark, data_dir, "crawl_pages", CRAWL_PAGES_SCHEMA).select(
         "fetch_id", "url", "status", "fetched_at"
     )
-
-    def merge(batch, cur):
-        fresh, ledger = _new_ids(batch, cur["ledger"], "fetch_id")
-        cand = fresh.select("url", "fetch_id", "status", "fetched_at", F.lit(1).cast("bigint").alias("n_fetches"))
-        if cur["snapshot"] is not None:
-            cand = cand.unionByName(cur["snapshot"])
-        snap = cand.groupBy("url").agg(
+    latest = (
+        src.dropDuplicates(["fetch_id"])
+        .groupBy("url")
+        .agg(
             F.max_by(F.struct("fetch_id", "status", "fetched_at"), F.struct("fetched_at", "fetch_id")).alias("w"),
-            F.sum("n_fetches").alias("n_fetches"),
-        ).select("url", "w.fetch_id", "w.status", "w.fetched_at", "n_fetches")
-        return {"ledger": ledger, "snapshot": snap}
-
-    run_merging_stream(src, root, ["ledger", "snapshot"], merge)
-    return _read_final(spark, root, "snapshot")
+            F.count("*").alias("n_fetches"),
+        )
+        .select("url", "w.fetch_id", "w.status", "w.fetched_at", "n_fetches")
+    )
+    return run_upsert_stream(latest, root, ["url"]).select("url", "fetch_id", "status", "fetched_at", "n_fetches")
 
 
 # -- fetch status per host and hour ----------------------------------------------------
@@ -149,26 +198,25 @@ def status_class(status) -> F.Column:
 
 
 def stream_fetch_status_hourly(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Fetches and body bytes per (host, UTC hour, status class), counted exactly once however late."""
+    """Fetches and body bytes per (host, UTC hour, status class), counted exactly once however late.
+
+    No watermark: every row counts whenever it arrives, so the dedup state
+    keeps every fetch_id seen (a RocksDB state store suits that at scale),
+    while the counts state holds one row per (host, hour, status class).
+    """
     root = root or work_path(spark, "stream-fetch-status")
     src = stream_table(spark, data_dir, "crawl_pages", CRAWL_PAGES_SCHEMA).select(
         "fetch_id", "url", "status", "fetched_at", F.octet_length("html").cast("bigint").alias("bytes")
     )
     key = ["host", "hour", "status_class"]
-
-    def merge(batch, cur):
-        fresh, ledger = _new_ids(batch, cur["ledger"], "fetch_id")
-        agg = fresh.groupBy(
+    counts = (
+        src.dropDuplicates(["fetch_id"])
+        .groupBy(
             url_host("url").alias("host"), utc_hour(F.col("fetched_at")).alias("hour"), status_class("status").alias("status_class")
-        ).agg(F.count("*").alias("fetches"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
-        if cur["counts"] is not None:
-            agg = agg.unionByName(cur["counts"]).groupBy(*key).agg(
-                F.sum("fetches").alias("fetches"), F.sum("bytes").alias("bytes")
-            )
-        return {"ledger": ledger, "counts": agg}
-
-    run_merging_stream(src, root, ["ledger", "counts"], merge)
-    return _read_final(spark, root, "counts").select(*key, "fetches", "bytes")
+        )
+        .agg(F.count("*").alias("fetches"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+    )
+    return run_upsert_stream(counts, root, key).select(*key, "fetches", "bytes")
 
 
 # -- job postings ---------------------------------------------------------------------
@@ -216,19 +264,30 @@ def stream_job_postings(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def stream_api_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Explode arriving API responses into app records; unparsable bodies go to quarantine."""
-    root = root or work_path(spark, "stream-api-records")
-    src = stream_table(spark, data_dir, "api_responses", API_RESPONSES_SCHEMA).select("response_id", "body")
-
-    def merge(batch, cur):
-        fresh, ledger = _new_ids(batch, cur["ledger"], "response_id")
-        recs = records(fresh).select("response_id", "pos", "title", "product_id", "developer", "rating")
-        bad = fresh.filter(F.try_parse_json("body").isNull()).select("response_id", "body")
-        if cur["records"] is not None:
-            recs = recs.unionByName(cur["records"])
-            bad = bad.unionByName(cur["quarantine"])
-        return {"ledger": ledger, "quarantine": bad, "records": recs}
-
-    run_merging_stream(src, root, ["ledger", "quarantine", "records"], merge)
-    return _read_final(spark, root, "records")
+    """Explode arriving API responses into app records; unparsable bodies go to quarantine.
 
+    Two append-only streams over the same source, each with a streaming
+    dedup on response_id: records to one parquet folder, bodies that do not
+    parse to another.  The file sink logs every committed batch, so a
+    restart neither loses nor duplicates output files.
+    """
+    root = root or work_path(spark, "stream-api-records")
+    fresh = (
+        stream_table(spark, data_dir, "api_responses", API_RESPONSES_SCHEMA)
+        .select("response_id", "body")
+        .dropDuplicates(["response_id"])
+    )
+    outputs = {
+        "records": records(fresh).select("response_id", "pos", "title", "product_id", "developer", "rating"),
+        "quarantine": fresh.filter(F.try_parse_json("body").isNull()),
+    }
+    for name, rows in outputs.items():
+        q = (
+            rows.writeStream.format("parquet")
+            .option("path", f"{root}/{name}")
+            .option("checkpointLocation", f"{root}/_checkpoint_{name}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+    return spark.read.schema(outputs["records"].schema).parquet(f"{root}/records")
