@@ -236,7 +236,7 @@ WHERE rn = 1 AND status = 200 AND html IS NOT NULL
 FETCH_STATUS_BY_HOST_SQL = """
 WITH f AS (SELECT DISTINCT fetch_id, url, status, fetched_at FROM crawl_pages)
 SELECT lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, status,
-       count(*) AS fetches, count(DISTINCT url) AS urls, max(fetched_at) AS last_fetched_at
+       count(*) AS fetches, count(DISTINCT url) AS urls, CAST(max(fetched_at) AS TIMESTAMP) AS last_fetched_at
 FROM f GROUP BY 1, 2
 """
 
@@ -244,7 +244,7 @@ PAGE_STORE_INGEST_SQL = """
 WITH f AS (SELECT DISTINCT fetch_id, url, status, html IS NOT NULL AS has_html, fetched_at, stored_at
            FROM crawl_pages)
 SELECT fetch_id, url, lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, status,
-       coalesce(status = 200 AND has_html, false) AS ok, fetched_at,
+       coalesce(status = 200 AND has_html, false) AS ok, CAST(fetched_at AS TIMESTAMP) AS fetched_at,
        CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date,
        CAST(floor((epoch_us(stored_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS lateness_s
 FROM f WHERE regexp_extract(url, '://([^/?#]*)', 1) <> ''
@@ -256,7 +256,9 @@ w AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fe
              min(fetched_at) OVER (PARTITION BY url) AS first_fetched_at,
              count(*) OVER (PARTITION BY url) AS n_fetches
       FROM f)
-SELECT url, fetch_id, status, html, fetched_at, first_fetched_at, n_fetches FROM w WHERE rn = 1
+SELECT url, fetch_id, status, html, CAST(fetched_at AS TIMESTAMP) AS fetched_at,
+       CAST(first_fetched_at AS TIMESTAMP) AS first_fetched_at, n_fetches
+FROM w WHERE rn = 1
 """
 
 CURRENT_FETCH_PER_URL_SQL = """
@@ -264,7 +266,7 @@ WITH f AS (SELECT DISTINCT fetch_id, url, status, fetched_at FROM crawl_pages),
 w AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
              count(*) OVER (PARTITION BY url) AS n_fetches
       FROM f)
-SELECT url, fetch_id, status, fetched_at, n_fetches FROM w WHERE rn = 1
+SELECT url, fetch_id, status, CAST(fetched_at AS TIMESTAMP) AS fetched_at, n_fetches FROM w WHERE rn = 1
 """
 
 FETCH_STATUS_HOURLY_SQL = """
@@ -272,7 +274,7 @@ WITH f AS (SELECT fetch_id, any_value(url) AS url, any_value(status) AS status,
                   any_value(fetched_at) AS fetched_at, any_value(strlen(html)) AS bytes
            FROM crawl_pages GROUP BY fetch_id)
 SELECT lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host,
-       timezone('UTC', date_trunc('hour', timezone('UTC', fetched_at))) AS hour,
+       date_trunc('hour', timezone('UTC', fetched_at)) AS hour,
        CASE WHEN status IS NULL THEN 'none'
             WHEN status BETWEEN 200 AND 299 THEN '2xx' WHEN status BETWEEN 300 AND 399 THEN '3xx'
             WHEN status BETWEEN 400 AND 499 THEN '4xx' WHEN status BETWEEN 500 AND 599 THEN '5xx'
