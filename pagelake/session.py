@@ -3,11 +3,13 @@
 Iterative jobs (link-chain doubling, reachability, component labelling)
 cut their lineage each round by writing a table under the folder the
 cluster names in ``spark.checkpoint.dir``.  That folder must be on shared
-storage; this module only reads the setting and never invents one.
+storage; on a cluster this module only reads the setting and never invents
+one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,20 @@ class MissingCheckpointDir(RuntimeError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    On a cluster the setting must name shared storage; a missing one is an
+    error.  A local-mode session (one machine is the whole cluster) without
+    the setting gets a fresh scratch folder of its own, set on its context.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="pagelake-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not root:
         raise MissingCheckpointDir(
             "set spark.checkpoint.dir to a shared folder before running iterative jobs"
