@@ -675,3 +675,24 @@ def pearson(pairs):
     if sxx == 0 or syy == 0:
         return n, None
     return n, sxy / math.sqrt(sxx * syy)
+
+
+def extract_page_links(s: Store):
+    out = []
+    for u in s.ok_urls():
+        d = s.doc(u)
+        anchors = [a for a in d.descendants(0, "a") if "href" in d.attrs[a]]
+        for pos, a in enumerate(anchors):
+            href = d.attrs[a]["href"]
+            out.append((u, pos, href, resolve(u, href), d.text(a).strip()))
+    return out
+
+
+def listing_details_export(s: Store):
+    out = []
+    for start, pos, title, url, p, r in listing_positional_pairs(s):
+        det = s.detail(url) if url is not None and s.ok(url) else None
+        tail = (det["main_category"], det["sub_category"], det["description"], det["stock"] or 0,
+                det["img_url"] or "") if det else (None,) * 5
+        out.append((start, pos, title, url, p, r) + tail)
+    return out

@@ -10,7 +10,7 @@ import pytest
 import bruteforce as bf
 from conftest import data_dir
 from helpers import norm, rows_of
-from pagelake.plans import books, categories, jobs, quotes, totals
+from pagelake.plans import books, categories, jobs, pages, quotes, totals
 
 SCALES = ["sf0.001", "odd"]
 
@@ -199,3 +199,35 @@ def test_crawl_totals(spark, store):
             sum(1 for b in cat if b["price"] is not None and b["price"] > 50.0), len(bf.job_postings_clean(s)),
             len(bf.quote_rows(s)))
     same(totals.crawl_totals(spark, data_dir(scale)), [want])
+
+
+def test_extract_page_links(spark, store):
+    scale, s = store
+    same(pages.extract_page_links(spark, data_dir(scale)), bf.extract_page_links(s))
+
+
+def test_listing_details_export(spark, store, out_dir):
+    scale, s = store
+    same(books.listing_details_export(spark, data_dir(scale), out_dir), bf.listing_details_export(s))
+
+
+def test_extract_records_generic_with_caller_fields(spark, store):
+    scale, s = store
+    fields = {"text": ("text", "span.text"), "author": ("attr", "a", "href"), "tags": ("texts", "a.tag")}
+    got = pages.extract_records_generic(spark, data_dir(scale), container="div.quote", fields=fields)
+    want = []
+    for u in s.ok_urls():
+        d = s.doc(u)
+        for pos, q in enumerate(d.find_all(0, "div.quote")):
+            t, a = d.find(q, "span.text"), d.find(q, "a")
+            want.append((u, pos, None if t is None else d.text(t), None if a is None else d.attrs[a].get("href"),
+                         tuple(d.text(x) for x in d.find_all(q, "a.tag"))))
+    same(got, want)
+
+
+def test_page_snapshot_merge_is_idempotent(spark, tmp_path):
+    d = data_dir("odd")
+    root = str(tmp_path / "snapshot")
+    first = rows_of(pages.page_snapshot_upsert(spark, d, root))
+    again = rows_of(pages.page_snapshot_upsert(spark, d, root))
+    assert first == again
