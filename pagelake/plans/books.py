@@ -341,3 +341,27 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("price").alias("new_price"),
         F.col("fetched_at").alias("changed_at"),
     )
+
+
+def category_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price changes per book category: how many, on how many books, up or down, and by how much.
+
+    Each change between successive listing fetches (``price_change_events``)
+    takes its book's category from the book's detail page (null when that
+    page is missing or failed).  The mean change is relative to the old
+    price, in percent, over changes from a non-zero price.
+    """
+    events = materialize(price_change_events(spark, data_dir), "price-changes")
+    facts = detail_facts(spark, data_dir, events, "detail_url")
+    cats = facts.filter("ok").select(
+        F.col("url").alias("detail_url"), detail_columns(F.col("url"), F.col("detail"))[0]
+    )
+    j = events.join(cats, "detail_url", "left")
+    change = F.try_divide(F.col("new_price") - F.col("old_price"), F.col("old_price")) * 100.0
+    return j.groupBy(F.col("main_category").alias("category")).agg(
+        F.count("*").alias("n_changes"),
+        F.countDistinct("detail_url").alias("n_books"),
+        F.count_if(F.col("new_price") > F.col("old_price")).alias("n_up"),
+        F.count_if(F.col("new_price") < F.col("old_price")).alias("n_down"),
+        F.avg(change).alias("avg_change_pct"),
+    )

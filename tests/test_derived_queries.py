@@ -231,3 +231,43 @@ def test_page_snapshot_merge_is_idempotent(spark, tmp_path):
     first = rows_of(pages.page_snapshot_upsert(spark, d, root))
     again = rows_of(pages.page_snapshot_upsert(spark, d, root))
     assert first == again
+
+
+def test_author_birth_decades(spark, store):
+    import datetime as dt
+
+    scale, s = store
+
+    def parse(text):
+        try:
+            return dt.datetime.strptime(text, "%B %d, %Y").date()
+        except ValueError:
+            return None
+
+    groups = defaultdict(list)
+    for _, _, born, _, died in bf.extract_author_pages(s):
+        b, d = parse(born), parse(died)
+        span = None
+        if b and d:
+            span = (d.year - b.year) - ((d.month, d.day) < (b.month, b.day))
+        groups[None if b is None else b.year // 10 * 10].append((d is not None, span))
+    want = [(k, len(v), sum(1 for h, _ in v if h), bf._mean([x for _, x in v if x is not None])) for k, v in groups.items()]
+    same(quotes.author_birth_decades(spark, data_dir(scale)), want)
+
+
+def test_category_price_moves(spark, store):
+    scale, s = store
+    groups = defaultdict(list)
+    for _, detail_url, _, _, _, old, new, _ in bf.price_change_events(data_dir(scale)):
+        cat = s.detail(detail_url)["main_category"] if s.ok(detail_url) else None
+        groups[cat].append((detail_url, old, new))
+    want = []
+    for cat, v in groups.items():
+        pct = [(n - o) / o * 100.0 for _, o, n in v if o != 0]
+        want.append((cat, len(v), len({u for u, _, _ in v}), sum(1 for _, o, n in v if n > o),
+                     sum(1 for _, o, n in v if n < o), bf._mean(pct)))
+    got = rows_of(books.category_price_moves(spark, data_dir(scale)))
+    want = sorted((tuple(norm(x) for x in r) for r in want), key=repr)
+    assert [r[:5] for r in got] == [r[:5] for r in want]
+    for g, w in zip(got, want):
+        assert (g[5] is None and w[5] is None) or abs(g[5] - w[5]) < 1e-6
