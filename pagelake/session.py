@@ -41,9 +41,38 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Work folders this process created, per Spark application, so that
+# ``release_work`` removes exactly those and nothing else.
+_CREATED: dict[str, list[str]] = {}
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one table."""
-    return f"{checkpoint_root(spark)}/pagelake/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/pagelake/{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def release_work(spark: SparkSession) -> int:
+    """Delete the work folders this process created for ``spark``'s application.
+
+    Intermediate tables (parsed page facts, chain rounds, joins) stay under
+    the checkpoint root until released; call this once the results of the
+    jobs run so far have been consumed or written elsewhere.  Only folders
+    made by ``work_path`` in this process are touched.  Returns how many
+    were removed.
+    """
+    paths = _CREATED.pop(spark.sparkContext.applicationId, [])
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
