@@ -85,9 +85,14 @@ def ok_urls(facts: DataFrame) -> DataFrame:
     return facts.filter("ok").select("url")
 
 
-def next_links(facts: DataFrame) -> DataFrame:
-    """(url, next_url) for every usable page; next_url null without a next link."""
-    return facts.filter("ok").select("url", resolve_url(F.col("url"), F.col("next_href")).alias("next_url"))
+def next_links(facts: DataFrame, base: str | None = None) -> DataFrame:
+    """(url, next_url) for every usable page; next_url null without a next link.
+
+    Links resolve against their own page; ``base`` resolves every one of them
+    against that fixed URL instead (a site root, say).
+    """
+    against = F.col("url") if base is None else F.lit(base)
+    return facts.filter("ok").select("url", resolve_url(against, F.col("next_href")).alias("next_url"))
 
 
 def starts_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

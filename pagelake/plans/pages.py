@@ -82,9 +82,12 @@ def fetch_status_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pagination edge list: each usable page and its absolute next-page URL."""
-    return next_links(page_facts(spark, data_dir, ["next_href"]))
+def extract_next_links(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The pagination edge list: each usable page and its absolute next-page URL.
+
+    Next links resolve against their page, or against ``base`` when given.
+    """
+    return next_links(page_facts(spark, data_dir, ["next_href"]), base)
 
 
 def extract_page_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,3 +120,15 @@ def test_quote_graph_components(spark, store):
 def test_price_change_events(spark, store):
     scale, _ = store
     same(books.price_change_events(spark, data_dir(scale)), bf.price_change_events(data_dir(scale)))
+
+
+def test_extract_next_links_against_a_fixed_base(spark, store):
+    scale, s = store
+    base = "https://root.example/catalogue/"
+    want = []
+    for u in s.ok_urls():
+        d = s.doc(u)
+        li = d.find(0, "li.next")
+        a = d.find(li, "a") if li is not None else None
+        want.append((u, bf.resolve(base, s.attr(d, a, "href"))))
+    same(pages.extract_next_links(spark, data_dir(scale), base=base), want)
