@@ -335,6 +335,7 @@ def extract_records(
     fields: dict[str, tuple],
     url_col: str = "url",
     html_col: str = "html",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per element matching ``container``, in document order.
 
@@ -344,7 +345,8 @@ def extract_records(
     attribute of it; ``("texts", sel)`` the texts of all matches;
     ``("attrs", sel, name)`` an attribute of all matches.  Missing values
     are null; texts are raw (entity-decoded, unstripped).
-    Output: page_url, pos (0-based among the page's containers), fields.
+    Output: page_url, pos (0-based among the page's containers), fields,
+    and the ``keep`` columns of the page row.
     """
     specs = []
     out_fields = []
@@ -360,8 +362,11 @@ def extract_records(
         out_fields.append(StructField(name, dtype))
     dom.compile_selector(container)
     row_type = StructType(out_fields)
+    keep = list(keep)
     schema = StructType(
-        [StructField("page_url", _S), StructField("records", ArrayType(row_type))]
+        [StructField("page_url", _S)]
+        + [pages.schema[c] for c in keep]
+        + [StructField("records", ArrayType(row_type))]
     )
     _ship_package()
 
@@ -373,9 +378,8 @@ def extract_records(
 
         rec_type = to_arrow_type(schema["records"].dataType)
         for batch in batches:
-            urls = batch.column(0)
             out = []
-            for h in batch.column(1).to_pylist():
+            for h in batch.column("html").to_pylist():
                 if h is None:
                     out.append([])
                     continue
@@ -392,9 +396,13 @@ def extract_records(
                             rec[name] = [doc.text(j) if kind == "texts" else doc.attrs[j].get(attr) for j in js]
                     recs.append(rec)
                 out.append(recs)
-            yield pa.RecordBatch.from_arrays([urls, pa.array(out, type=rec_type)], names=["page_url", "records"])
+            passed = [batch.column(c) for c in ["page_url"] + keep]
+            yield pa.RecordBatch.from_arrays(
+                passed + [pa.array(out, type=rec_type)], names=["page_url"] + keep + ["records"]
+            )
 
-    parsed = pages.select(F.col(url_col).alias("page_url"), F.col(html_col).alias("html")).mapInArrow(run, schema)
-    return parsed.select("page_url", F.posexplode("records").alias("pos", "r")).select(
-        "page_url", F.col("pos").cast("int"), "r.*"
+    src = pages.select(F.col(url_col).alias("page_url"), *keep, F.col(html_col).alias("html"))
+    parsed = src.mapInArrow(run, schema)
+    return parsed.select("page_url", *keep, F.posexplode("records").alias("pos", "r")).select(
+        "page_url", F.col("pos").cast("int"), "r.*", *keep
     )

@@ -212,7 +212,7 @@ def extract_records_generic(
     default pulls each product card's title, link, price text and rating class.
     """
     from pagelake.operators.extract import extract_records
-    from pagelake.sources.store import latest_ok_pages
+    from pagelake.plans.common import spread_for_parsing
 
     fields = fields or {
         "title": ("attr", "h3 a", "title"),
@@ -221,8 +221,19 @@ def extract_records_generic(
         "rating_class": ("attr", "p.star-rating", "class"),
         "classes": ("attrs", "p", "class"),
     }
-    pages = latest_ok_pages(read_crawl_pages(spark, data_dir))
-    return extract_records(pages, container, fields)
+    raw = read_crawl_pages(spark, data_dir)
+    # Which fetch is each URL's current one (no page body moves), then parse
+    # every usable fetch where it is scanned and keep the current ones' records.
+    current = latest_pages(
+        raw.select("url", "fetched_at", "fetch_id", "status", F.col("html").isNotNull().alias("has_html")),
+        ("url", "fetch_id", "status", "has_html"),
+    ).filter(F.coalesce((F.col("status") == 200) & F.col("has_html"), F.lit(False)))
+    usable = spread_for_parsing(raw.select("url", "fetch_id", "status", "html")).filter(is_ok())
+    recs = extract_records(usable, container, fields, keep=["fetch_id"])
+    winners = current.select(F.col("url").alias("page_url"), "fetch_id")
+    # stored copies of a fetch parse to identical records: keep one
+    current_recs = recs.join(winners, ["page_url", "fetch_id"], "left_semi")
+    return current_recs.dropDuplicates(["page_url", "fetch_id", "pos"]).drop("fetch_id")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, stating what the
