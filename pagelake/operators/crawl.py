@@ -53,7 +53,8 @@ def follow_chains(starts: DataFrame, edges: DataFrame, ok_urls: DataFrame) -> Da
 
     Each round is one Spark job: the grown reach table and the squared jump
     table are written together (tagged rows of one table), and the number of
-    newly reached pages is observed during that write.
+    newly reached pages is observed during that write.  The first round
+    starts from the start pages and the one-step jumps directly.
     """
     ok = ok_urls.select("url")
     start = starts.select(F.col("url").alias("start_url")).distinct()
@@ -61,10 +62,8 @@ def follow_chains(starts: DataFrame, edges: DataFrame, ok_urls: DataFrame) -> Da
         "start_url", F.col("start_url").alias("url"), F.lit(0).cast("long").alias("d")
     )
     jumps = chain_jumps(edges, ok)
-    state, _ = materialize_observed(_tagged(reach, jumps), "chain-state", n=F.count(F.lit(1)))
     span = 1
     while True:
-        reach, jumps = _untag(state)
         stepped = reach.join(jumps, "url").select(
             "start_url", F.col("next_url").alias("url"), (F.col("d") + F.lit(span)).alias("d")
         )
@@ -75,10 +74,10 @@ def follow_chains(starts: DataFrame, edges: DataFrame, ok_urls: DataFrame) -> Da
             fresh=F.count_if((F.col("tag") == "r") & (F.col("d") >= span)),
             jumps=F.count_if(F.col("tag") == "j"),
         )
+        reach, jumps = _untag(state)
         span *= 2
         if m["fresh"] == 0 or m["jumps"] == 0:
             break
-    reach, _ = _untag(state)
     return reach.select("start_url", "url", (F.col("d") + 1).cast("int").alias("page_no"))
 
 
