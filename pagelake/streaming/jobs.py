@@ -4,28 +4,24 @@ Each job reads its table as a file stream and runs to the end of the
 available input (``availableNow``), checkpointing under its root folder, so
 it can be stopped and restarted at any point.
 
-* Aggregations (current page per URL, fetch counts per host and hour) are
-  streaming dedups plus ``groupBy`` aggregations in update mode: Spark's
-  state store holds the per-key state and each micro-batch upserts only the
-  keys it changed into a versioned result table (``run_upsert_stream``).
-* Record extraction from API responses is append-only: a streaming dedup on
-  response_id, an explode, and parquet file sinks.
-* Job postings need a distinct count of page URLs per posting, which a
-  streaming aggregation cannot hold, so that job folds each micro-batch
-  into versioned tables with ledgers of merged fetch ids
-  (``run_merging_stream``).
+* Aggregations (current page per URL, fetch counts per host and hour, job
+  postings) are streaming dedups plus ``groupBy`` aggregations in update
+  mode: Spark's state store holds the per-key state and each micro-batch
+  upserts only the keys it changed into a versioned result table
+  (``run_upsert_stream``).
+* Extraction is append-only: a streaming dedup on the row id, a parse or
+  explode, and parquet file sinks (job card sightings, API records and
+  their quarantine).
 
 Exactly-once: the stream checkpoint replays an unfinished batch with the
-same batch id after a restart, and a sink that writes version
-``batch_id + 1`` skips a batch whose version is already complete.  Every
-merge is an associative, commutative fold, so micro-batch boundaries and
-arrival order never change the final table.
+same batch id after a restart; the file sink commits each batch once, and
+the upsert sink skips a batch whose version ``batch_id + 1`` is already
+complete.  State-store aggregates do not depend on micro-batch boundaries
+or arrival order, so neither does the final table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,54 +67,11 @@ def _latest(spark, root, names):
     return min(vs)
 
 
-def run_merging_stream(
-    source: DataFrame,
-    root: str,
-    tables: list[str],
-    merge: Callable[[DataFrame, dict[str, DataFrame | None]], dict[str, DataFrame]],
-) -> None:
-    """Drive ``source`` to the end of its input, merging each micro-batch into ``tables``.
-
-    ``merge(batch, current)`` gets the batch and the current version of each
-    table (None before the first batch) and returns the new versions.  The
-    tables are written as version ``batch_id + 1``; the last table in
-    ``tables`` is written last and marks the batch as applied.
-    """
-    spark = source.sparkSession
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        v = batch_id + 1
-        if _version_exists(spark, f"{root}/{tables[-1]}", v):
-            return  # this batch was merged before a restart
-        prev = _latest(spark, root, tables)
-        current = {n: (None if prev is None else spark.read.parquet(f"{root}/{n}/v={prev}")) for n in tables}
-        new = merge(batch, current)
-        for n in tables:
-            new[n].write.mode("overwrite").parquet(f"{root}/{n}/v={v}")
-
-    q = (
-        source.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-
-
 def _read_final(spark, root, name) -> DataFrame:
     v = _latest(spark, root, [name])
     return spark.read.parquet(f"{root}/{name}/v={v}")
 
 
-def _new_ids(batch: DataFrame, ledger: DataFrame | None, key: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``batch`` whose ``key`` was never merged (one per key), and the grown ledger."""
-    fresh = batch.dropDuplicates([key])
-    if ledger is not None:
-        fresh = fresh.join(ledger, key, "left_anti")
-    ids = fresh.select(key)
-    return fresh, ids if ledger is None else ledger.unionByName(ids)
-
-
 def run_upsert_stream(aggregated: DataFrame, root: str, key: list[str]) -> DataFrame:
     """Drive a streaming aggregation to the end of its input, upserting into a table.
 
@@ -225,32 +178,46 @@ POSTING_KEY = ["title", "company", "location"]
 
 
 def stream_job_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """One row per (title, company, location) over every successful fetch, kept up to date."""
+    """One row per (title, company, location) over every successful fetch, kept up to date.
+
+    Two stages, each a checkpointed stream:
+
+    1. pages -> card sightings: usable fetches, a streaming dedup on
+       fetch_id, one parse per fetch, one row per card, appended to a
+       parquet sightings table (the file sink commits each batch once);
+    2. sightings -> postings: two update-mode aggregations over the
+       sightings stream, one for the first sighting and the count, one for
+       the distinct page URLs (a streaming dedup on posting and URL, then a
+       count), each upserted into its table.
+
+    Every page is parsed once, and no state holds more than one row per
+    fetch, per posting, or per (posting, URL).
+    """
     root = root or work_path(spark, "stream-job-postings")
-    src = stream_table(spark, data_dir, "crawl_pages", CRAWL_PAGES_SCHEMA)
-
-    def merge(batch, cur):
-        fresh, ledger = _new_ids(batch, cur["ledger"], "fetch_id")
-        pages = fresh.filter(is_ok()).select("fetch_id", "url", "fetched_at", "html")
-        parsed = parse_pages(pages, ["jobs"], keep=("fetch_id", "url", "fetched_at"))
-        cards = parsed.select("fetch_id", "url", "fetched_at", F.explode("jobs").alias("j")).select(
-            *[F.coalesce(strip_text(F.col(f"j.{k}")), F.lit("")).alias(k) for k in POSTING_KEY],
-            "fetch_id", "url", "fetched_at",
-        )
-        sightings = cards.groupBy(*POSTING_KEY).agg(
-            F.min(F.struct("fetched_at", "fetch_id")).alias("first"), F.count("*").alias("n_sightings")
-        )
-        urls = cards.select(*POSTING_KEY, "url").distinct()
-        if cur["postings"] is not None:
-            sightings = sightings.unionByName(cur["postings"]).groupBy(*POSTING_KEY).agg(
-                F.min("first").alias("first"), F.sum("n_sightings").alias("n_sightings")
-            )
-            urls = urls.unionByName(cur["urls"]).distinct()
-        return {"ledger": ledger, "urls": urls, "postings": sightings}
-
-    run_merging_stream(src, root, ["ledger", "urls", "postings"], merge)
-    posts = _read_final(spark, root, "postings")
-    n_urls = _read_final(spark, root, "urls").groupBy(*POSTING_KEY).agg(F.count("*").alias("n_urls"))
+    pages = stream_table(spark, data_dir, "crawl_pages", CRAWL_PAGES_SCHEMA).filter(is_ok())
+    fresh = pages.select("fetch_id", "url", "fetched_at", "html").dropDuplicates(["fetch_id"])
+    parsed = parse_pages(fresh, ["jobs"], keep=("fetch_id", "url", "fetched_at"))
+    cards = parsed.select("fetch_id", "url", "fetched_at", F.explode("jobs").alias("j")).select(
+        *[F.coalesce(strip_text(F.col(f"j.{k}")), F.lit("")).alias(k) for k in POSTING_KEY],
+        "fetch_id", "url", "fetched_at",
+    )
+    sightings_path = f"{root}/sightings"
+    q = (
+        cards.writeStream.format("parquet")
+        .option("path", sightings_path)
+        .option("checkpointLocation", f"{root}/_checkpoint_sightings")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+    seen = spark.readStream.schema(cards.schema).parquet(sightings_path)
+    first = seen.groupBy(*POSTING_KEY).agg(
+        F.min(F.struct("fetched_at", "fetch_id")).alias("first"), F.count("*").alias("n_sightings")
+    )
+    urls = seen.dropDuplicates([*POSTING_KEY, "url"]).groupBy(*POSTING_KEY).agg(F.count("*").alias("n_urls"))
+    posts = run_upsert_stream(first, f"{root}/postings", POSTING_KEY)
+    n_urls = run_upsert_stream(urls, f"{root}/urls", POSTING_KEY)
     return posts.join(n_urls, POSTING_KEY, "left").select(
         *POSTING_KEY,
         F.col("first.fetch_id").alias("first_fetch_id"),

@@ -65,3 +65,33 @@ def test_stream_job_postings_counts_each_fetch_once(spark, tmp_path):
     again = rows_of(streams.stream_job_postings(spark, src, root=root))
     assert first == again
     assert all(r[5] >= 1 and r[6] >= 1 for r in first)
+
+
+def test_stream_job_postings_equals_plain_count_over_every_fetch(spark, tmp_path):
+    import pandas as pd
+
+    from helpers import norm
+    from pagelake.functions import dom
+
+    src = data_dir("odd")
+    staged = str(tmp_path / "incoming")
+    split_table(src, staged, "crawl_pages", [("stored_at", "ascending")], 3)
+    got = rows_of(streams.stream_job_postings(spark, staged, root=str(tmp_path / "state")))
+
+    p = pd.read_parquet(f"{src}/crawl_pages.parquet").drop_duplicates("fetch_id")
+    p = p[(p.status == 200) & p.html.notna()]
+    acc = {}
+    for r in p.itertuples(index=False):
+        d = dom.parse_html(r.html)
+        for card in d.find_all(0, "div.card-content"):
+            def t(sel):
+                i = d.find(card, sel)
+                return "" if i is None else d.text(i).strip()
+
+            key = (t("h2.title"), t("h3.company"), t("p.location"))
+            first, n, urls = acc.get(key, ((r.fetched_at, r.fetch_id), 0, set()))
+            acc[key] = (min(first, (r.fetched_at, r.fetch_id)), n + 1, urls | {r.url})
+    want = sorted(
+        (tuple(norm(v) for v in (*k, f[1], f[0], n, len(u))) for k, (f, n, u) in acc.items()), key=repr
+    )
+    assert got == want
