@@ -269,6 +269,7 @@ def parse_pages(
     keep: Sequence[str] = ("url",),
     html_col: str = "html",
     prefilter: bool | Sequence[str] = True,
+    copies_of: str | None = None,
 ) -> DataFrame:
     """Parse each page once and return ``keep`` columns plus one column per kind.
 
@@ -276,6 +277,12 @@ def parse_pages(
     dropped on the JVM before any Python runs; pass ``False`` when a row is
     needed for every page, or a list of words when the caller only needs
     pages mentioning one of them.
+
+    ``copies_of`` names a ``keep`` column whose equal values mark identical
+    stored copies of one row.  A task then emits only the first copy it
+    sees, so a heavily copied fetch is not parsed over and over within a
+    task; copies in other tasks still come through, and callers that pick
+    one row per value downstream get the same result either way.
     """
     kinds = list(dict.fromkeys(kinds))
     unknown = [k for k in kinds if k not in KIND_TYPES]
@@ -294,11 +301,13 @@ def parse_pages(
     out_schema = StructType(
         [src.schema[c] for c in keep] + [StructField(k, KIND_TYPES[k][0]) for k in kinds]
     )
+    if copies_of is not None and copies_of not in keep:
+        raise ValueError(f"copies_of must be one of the kept columns: {copies_of!r}")
     _ship_package()
-    return src.mapInArrow(_page_mapper(kinds, keep, hcol, out_schema), out_schema)
+    return src.mapInArrow(_page_mapper(kinds, keep, hcol, out_schema, copies_of), out_schema)
 
 
-def _page_mapper(kinds, keep, hcol, out_schema):
+def _page_mapper(kinds, keep, hcol, out_schema, copies_of=None):
     def run(batches):
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_type
@@ -307,7 +316,17 @@ def _page_mapper(kinds, keep, hcol, out_schema):
 
         arrow_types = {f.name: to_arrow_type(f.dataType) for f in out_schema.fields if f.name in kinds}
         extractors = [(k, _EXTRACTORS[k]) for k in kinds]
+        seen = set()
         for batch in batches:
+            if copies_of is not None:
+                first = []
+                for v in batch.column(copies_of).to_pylist():
+                    first.append(v not in seen)
+                    seen.add(v)
+                if not all(first):
+                    batch = batch.filter(pa.array(first))
+                if batch.num_rows == 0:
+                    continue
             htmls = batch.column(hcol).to_pylist()
             cols = {k: [] for k in kinds}
             for h in htmls:

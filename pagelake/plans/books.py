@@ -298,7 +298,7 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_crawl_pages(spark, data_dir).select("url", "fetched_at", "fetch_id", "status", "html")
     src = spread_for_parsing(pages).filter(is_ok() & may_contain(F.col("html"), ["product_pod"]))
-    parsed = parse_pages(src, ["cards"], keep=("url", "fetched_at", "fetch_id"), prefilter=False)
+    parsed = parse_pages(src, ["cards"], keep=("url", "fetched_at", "fetch_id"), prefilter=False, copies_of="fetch_id")
     listings = parsed.filter(F.size("cards") > 0)
     by_url = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
     cards = (

@@ -60,7 +60,9 @@ def page_facts(
     src = spread_for_parsing(pages.select("url", "fetched_at", "fetch_id", "status", "html")).select(
         "url", "fetched_at", "fetch_id", ok.alias("ok"), F.when(wanted, F.col("html")).alias("html")
     )
-    parsed = parse_pages(src, kinds, keep=("url", "fetched_at", "fetch_id", "ok"), prefilter=False)
+    parsed = parse_pages(
+        src, kinds, keep=("url", "fetched_at", "fetch_id", "ok"), prefilter=False, copies_of="fetch_id"
+    )
     if urls is not None:
         parsed = parsed.join(urls.select("url").distinct(), "url", "left_semi")
     facts = latest_pages(parsed, ("url", "ok", *kinds))
