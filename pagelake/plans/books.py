@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagelake.functions.text import parse_price, parse_rating, strip_text
 from pagelake.functions.urls import resolve_url
 from pagelake.operators import stats
-from pagelake.operators.extract import may_contain, parse_pages
+from pagelake.operators.extract import KIND_TYPES, may_contain, parse_pages
 from pagelake.plans.common import (
     card_columns,
     chain_pages,
@@ -174,8 +174,15 @@ def detail_facts(spark: SparkSession, data_dir: str, rows: DataFrame, url_col: s
 
 
 def enrich_with_details(books: DataFrame, facts: DataFrame, url_col: str) -> DataFrame:
-    """Left-join each book to its detail page; the five fields are null unless the page is usable."""
-    pages = facts.filter("ok").select(F.col("url").alias("_durl"), F.col("detail").alias("_detail"), F.lit(True).alias("_ok"))
+    """Left-join each book to its detail page; the five fields are null unless the page is usable.
+
+    ``facts`` may cover the whole store: it is first cut to the pages the
+    books point to by a semi-join, whose small side is the books' links.
+    """
+    linked = books.select(F.col(url_col).alias("url")).filter(F.col("url").isNotNull())
+    pages = facts.filter("ok").join(linked, "url", "left_semi").select(
+        F.col("url").alias("_durl"), F.col("detail").alias("_detail"), F.lit(True).alias("_ok")
+    )
     j = books.join(pages, books[url_col] == pages["_durl"], "left")
     cols = detail_columns(F.col("_durl"), F.col("_detail"))
     names = ["main_category", "sub_category", "description", "detail_stock", "img_url"]
@@ -184,10 +191,21 @@ def enrich_with_details(books: DataFrame, facts: DataFrame, url_col: str) -> Dat
     )
 
 
+def catalogue_with_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Catalogue book rows and the page facts they came from, detail pages included.
+
+    One page pass extracts next links, cards and detail-page fields together,
+    so enriching the catalogue costs no second parse of the store.
+    """
+    facts = page_facts(spark, data_dir, ["next_href", "cards", "detail"])
+    books = materialize(_catalogue_rows(facts, starts_of_kind(spark, data_dir, "catalogue")), "catalogue")
+    return books, facts
+
+
 def book_detail_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogue book with the categories, description, stock and image of its detail page."""
-    books = catalogue_books(spark, data_dir)
-    out = enrich_with_details(books, detail_facts(spark, data_dir, books, "detail_url"), "detail_url")
+    books, facts = catalogue_with_facts(spark, data_dir)
+    out = enrich_with_details(books, facts, "detail_url")
     return out.select(
         *BOOK_KEY, "title", "price", "detail_url", "main_category", "sub_category", "description", "detail_stock", "img_url"
     )
@@ -213,8 +231,8 @@ def price_stats_by_category(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def rating_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter data: rating and price of each catalogue book, coloured by detail-page category."""
-    books = catalogue_books(spark, data_dir)
-    out = enrich_with_details(books, detail_facts(spark, data_dir, books, "detail_url"), "detail_url")
+    books, facts = catalogue_with_facts(spark, data_dir)
+    out = enrich_with_details(books, facts, "detail_url")
     return out.select(*BOOK_KEY, "rating", "price", F.col("main_category").alias("category"), "title")
 
 
@@ -246,10 +264,18 @@ def listing_positional_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pairs(spark, data_dir)
 
 
-def _pairs(spark, data_dir):
-    starts = read_start_urls(spark, data_dir).filter(F.col("kind") == "listing").select("url")
-    # rows come from h3 elements, so a page without one yields nothing
-    facts = page_facts(spark, data_dir, ["headings", "prices", "ratings"], words=["<h3"], urls=starts)
+def _listing_starts(spark, data_dir):
+    return read_start_urls(spark, data_dir).filter(F.col("kind") == "listing").select("url")
+
+
+def _pairs(spark, data_dir, facts=None):
+    """Positional pairs on the listing start pages, from ``facts`` when given."""
+    starts = _listing_starts(spark, data_dir)
+    if facts is None:
+        # rows come from h3 elements, so a page without one yields nothing
+        facts = page_facts(spark, data_dir, ["headings", "prices", "ratings"], words=["<h3"], urls=starts)
+    else:
+        facts = facts.join(starts.distinct(), "url", "left_semi")
     return facts.filter("ok").select(
         F.col("url").alias("page_url"), "prices", "ratings", F.posexplode("headings").alias("pos", "h")
     ).select(
@@ -264,9 +290,14 @@ def _pairs(spark, data_dir):
 
 def listing_details_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Listing pairs enriched from their detail pages, written as CSV."""
-    pairs = materialize(_pairs(spark, data_dir), "listing-pairs")
-    facts = detail_facts(spark, data_dir, pairs, "url")
-    pages = facts.filter("ok").select(F.col("url").alias("_durl"), F.col("detail").alias("_d"))
+    # one page pass for the listing pages and the detail pages they link to
+    words = ["<h3", *KIND_TYPES["detail"][1]]
+    facts = page_facts(spark, data_dir, ["headings", "prices", "ratings", "detail"], words=words)
+    pairs = materialize(_pairs(spark, data_dir, facts), "listing-pairs")
+    linked = pairs.select("url").filter(F.col("url").isNotNull())
+    pages = facts.filter("ok").join(linked, "url", "left_semi").select(
+        F.col("url").alias("_durl"), F.col("detail").alias("_d")
+    )
     j = pairs.join(pages, pairs["url"] == pages["_durl"], "left")
     main, sub, desc, stock, img = detail_columns(F.col("_durl"), F.col("_d"))
     found = F.col("_durl").isNotNull()
