@@ -108,15 +108,6 @@ def latest_ok_pages(pages: DataFrame) -> DataFrame:
     return latest.filter(is_ok()).select("url", "html")
 
 
-def page_states(pages: DataFrame) -> DataFrame:
-    """(url, ok) for every stored URL, judged on its latest fetch; no html moves."""
-    latest = latest_pages(
-        pages.select("url", "fetched_at", "fetch_id", "status", F.col("html").isNotNull().alias("has_html")),
-        ("url", "status", "has_html"),
-    )
-    return latest.select("url", F.coalesce((F.col("status") == 200) & F.col("has_html"), F.lit(False)).alias("ok"))
-
-
 def url_host(url: Column | str) -> Column:
     """Lower-cased authority: after the first '://', up to '/', '?' or '#'.  '' if none."""
     url = F.col(url) if isinstance(url, str) else url
