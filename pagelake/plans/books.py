@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagelake.functions.text import parse_price, parse_rating, strip_text
+from pagelake.functions.text import parse_price, parse_rating, stock_first_number, strip_text
 from pagelake.functions.urls import resolve_url
 from pagelake.operators import stats
 from pagelake.operators.extract import KIND_TYPES, may_contain, parse_pages
@@ -396,3 +396,46 @@ def category_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("new_price") < F.col("old_price")).alias("n_down"),
         F.avg(change).alias("avg_change_pct"),
     )
+
+
+def stock_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock changes between successive successful fetches of the same book detail page.
+
+    Every usable fetch of a page with a stock line is parsed where it is
+    scanned; fetches of one URL are numbered by (fetched_at, fetch_id) with
+    ``dense_rank`` (stored copies share a number), and each fetch's stock
+    (first run of digits in the stock line, 0 when it shows none) is
+    compared with the previous one.  One row per change, with the kind of
+    change: sold_out (to 0), restocked (from 0), or changed.
+    """
+    pages = read_crawl_pages(spark, data_dir).select("url", "fetched_at", "fetch_id", "status", "html")
+    src = spread_for_parsing(pages).filter(is_ok() & may_contain(F.col("html"), ["instock availability"]))
+    parsed = parse_pages(src, ["detail"], keep=("url", "fetched_at", "fetch_id"), prefilter=False, copies_of="fetch_id")
+    stocked = parsed.select(
+        "url", "fetched_at", "fetch_id", stock_first_number(F.col("detail.stock_text")).alias("stock")
+    ).filter(F.col("stock").isNotNull())
+    by_url = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
+    ranked = stocked.withColumn("k", F.dense_rank().over(by_url))
+    firsts = ranked.withColumn("_rn", F.row_number().over(Window.partitionBy("url", "k").orderBy("fetch_id"))).filter(
+        F.col("_rn") == 1
+    )
+    prev = Window.partitionBy("url").orderBy("k")
+    paired = firsts.select(
+        "*",
+        F.lag("fetch_id").over(prev).alias("old_fetch_id"),
+        F.lag("stock").over(prev).alias("old_stock"),
+    ).filter(F.col("old_stock").isNotNull() & (F.col("stock") != F.col("old_stock")))
+    kind = (
+        F.when(F.col("stock") == 0, F.lit("sold_out"))
+        .when(F.col("old_stock") == 0, F.lit("restocked"))
+        .otherwise(F.lit("changed"))
+    )
+    return paired.select(
+        "url",
+        "old_fetch_id",
+        F.col("fetch_id").alias("new_fetch_id"),
+        "old_stock",
+        F.col("stock").alias("new_stock"),
+        kind.alias("change"),
+        F.col("fetched_at").alias("changed_at"),
+    )

@@ -271,3 +271,26 @@ def test_category_price_moves(spark, store):
     assert [r[:5] for r in got] == [r[:5] for r in want]
     for g, w in zip(got, want):
         assert (g[5] is None and w[5] is None) or abs(g[5] - w[5]) < 1e-6
+
+
+def test_stock_change_events(spark, store):
+    import pandas as pd
+
+    from pagelake.functions import dom
+
+    scale, _ = store
+    p = pd.read_parquet(f"{data_dir(scale)}/crawl_pages.parquet").drop_duplicates("fetch_id")
+    p = p[(p.status == 200) & p.html.notna()].sort_values(["fetched_at", "fetch_id"])
+    seq = defaultdict(list)
+    for r in p.itertuples(index=False):
+        d = dom.parse_html(r.html)
+        i = d.find(0, 'p[class="instock availability"]')
+        if i is not None:
+            seq[r.url].append((r.fetch_id, bf.first_number(d.text(i)), r.fetched_at))
+    want = []
+    for url, fs in seq.items():
+        for (oid, old, _), (nid, new, at) in zip(fs, fs[1:]):
+            if old != new:
+                kind = "sold_out" if new == 0 else "restocked" if old == 0 else "changed"
+                want.append((url, oid, nid, old, new, kind, at))
+    same(books.stock_change_events(spark, data_dir(scale)), want)
