@@ -179,3 +179,25 @@ SELECT field, count(*) AS n_records, count(DISTINCT response_id) AS n_responses,
        count(*) / any_value(n.n_objects) AS share
 FROM f, n GROUP BY field
 """
+
+
+def api_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record titles that differ only by outer whitespace or letter case.
+
+    Exact-title dedup keeps ' Umber ' and 'umber' apart; this shows how much
+    it misses.  A title's key is its stripped, lower-cased text; one row per
+    spelling of every key that has two or more spellings, with the
+    spelling's record count and the first response that holds it.
+    """
+    from pagelake.functions.text import strip_text
+
+    recs = records(distinct_responses(spark, data_dir)).filter(F.col("title").isNotNull())
+    keyed = recs.select(F.lower(strip_text("title")).alias("title_key"), "title", "response_id")
+    spellings = keyed.groupBy("title_key", "title").agg(
+        F.count("*").alias("n_records"), F.min("response_id").alias("first_response_id")
+    )
+    spellings = materialize(spellings, "api-title-spellings")
+    multi = spellings.groupBy("title_key").agg(F.count("*").alias("n_spellings")).filter(F.col("n_spellings") >= 2)
+    return spellings.join(multi, "title_key").select(
+        "title_key", "title", "n_spellings", "n_records", "first_response_id"
+    )

@@ -10,7 +10,7 @@ import pytest
 import bruteforce as bf
 from conftest import data_dir
 from helpers import norm, rows_of
-from pagelake.plans import books, categories, jobs, pages, quotes, totals
+from pagelake.plans import api, books, categories, jobs, pages, quotes, totals
 
 SCALES = ["sf0.001", "odd"]
 
@@ -294,3 +294,33 @@ def test_stock_change_events(spark, store):
                 kind = "sold_out" if new == 0 else "restocked" if old == 0 else "changed"
                 want.append((url, oid, nid, old, new, kind, at))
     same(books.stock_change_events(spark, data_dir(scale)), want)
+
+
+def test_api_title_variants(spark, store):
+    import json
+
+    import pandas as pd
+
+    scale, _ = store
+    r = pd.read_parquet(f"{data_dir(scale)}/api_responses.parquet").drop_duplicates("response_id")
+    spell = defaultdict(lambda: [0, None])
+    for row in r.itertuples(index=False):
+        try:
+            body = json.loads(row.body) if row.body is not None else None
+        except ValueError:
+            continue
+        if not isinstance(body, dict) or not isinstance(body.get("apps"), list):
+            continue
+        for e in body["apps"]:
+            t = e.get("title") if isinstance(e, dict) else None
+            if t is None:
+                continue
+            t = t if isinstance(t, str) else json.dumps(t)
+            c = spell[(t.strip().lower(), t)]
+            c[0] += 1
+            c[1] = row.response_id if c[1] is None else min(c[1], row.response_id)
+    keys = defaultdict(int)
+    for k, _ in spell:
+        keys[k] += 1
+    want = [(k, t, keys[k], n, first) for (k, t), (n, first) in spell.items() if keys[k] >= 2]
+    same(api.api_title_variants(spark, data_dir(scale)), want)
