@@ -167,3 +167,30 @@ def company_posting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_pages = cards.select("company", "page_url").distinct().groupBy("company").agg(F.count("*").alias("n_pages"))
     return n_cards.join(n_post, "company").join(n_pages, "company")
+
+
+def job_posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each posting stayed up: its first and last sighting over every board fetch.
+
+    Every usable fetch holding a job card is parsed where it is scanned (not
+    only the latest version of each page); a posting is an exact (title,
+    company, location).  n_fetches counts the distinct fetches that showed
+    it, and days_listed the whole days between its first and last sighting.
+    """
+    from pagelake.operators.extract import may_contain, parse_pages
+    from pagelake.plans.common import spread_for_parsing
+    from pagelake.sources.store import is_ok, read_crawl_pages
+
+    pages = read_crawl_pages(spark, data_dir).select("url", "fetched_at", "fetch_id", "status", "html")
+    src = spread_for_parsing(pages).filter(is_ok() & may_contain(F.col("html"), ["card-content"]))
+    parsed = parse_pages(src, ["jobs"], keep=("url", "fetched_at", "fetch_id"), prefilter=False, copies_of="fetch_id")
+    cards = parsed.select("fetched_at", "fetch_id", F.explode("jobs").alias("j")).select(
+        *job_columns(F.lit(""), F.col("j"))[:3], "fetched_at", "fetch_id"
+    )
+    span = cards.groupBy(*POSTING_KEY).agg(
+        F.min("fetched_at").alias("first_seen_at"),
+        F.max("fetched_at").alias("last_seen_at"),
+        F.countDistinct("fetch_id").alias("n_fetches"),
+    )
+    seconds = F.unix_seconds("last_seen_at") - F.unix_seconds("first_seen_at")
+    return span.select("*", F.floor(seconds / F.lit(86400)).cast("int").alias("days_listed"))

@@ -324,3 +324,26 @@ def test_api_title_variants(spark, store):
         keys[k] += 1
     want = [(k, t, keys[k], n, first) for (k, t), (n, first) in spell.items() if keys[k] >= 2]
     same(api.api_title_variants(spark, data_dir(scale)), want)
+
+
+def test_job_posting_lifetimes(spark, store):
+    import pandas as pd
+
+    from pagelake.functions import dom
+
+    scale, _ = store
+    p = pd.read_parquet(f"{data_dir(scale)}/crawl_pages.parquet").drop_duplicates("fetch_id")
+    p = p[(p.status == 200) & p.html.notna()]
+    acc = {}
+    for r in p.itertuples(index=False):
+        d = dom.parse_html(r.html)
+        for card in d.find_all(0, "div.card-content"):
+            def t(sel):
+                i = d.find(card, sel)
+                return "" if i is None else d.text(i).strip()
+
+            key = (t("h2.title"), t("h3.company"), t("p.location"))
+            lo, hi, ids = acc.get(key, (r.fetched_at, r.fetched_at, set()))
+            acc[key] = (min(lo, r.fetched_at), max(hi, r.fetched_at), ids | {r.fetch_id})
+    want = [(*k, lo, hi, len(ids), int((hi - lo).total_seconds() // 86400)) for k, (lo, hi, ids) in acc.items()]
+    same(jobs.job_posting_lifetimes(spark, data_dir(scale)), want)
