@@ -11,6 +11,7 @@ find the common beginning and ending of two texts without the texts.
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -99,10 +100,9 @@ class Fingerprint:
             fold(hashes.spans(n - lengths, np.full_like(lengths, n))),
         )
 
-    def __str__(self) -> str:
-        """Length, whole hash, beginnings and endings, in hexadecimal."""
-        marks = (m.astype(">u4").tobytes().hex() for m in (self.beginnings, self.endings))
-        return f"{self.length:x}-{self.whole:016x}-" + "-".join(marks)
+    def pack(self) -> bytes:
+        """Length and whole hash in 8 bytes each, then beginnings and endings in 4 bytes each."""
+        return b"".join([struct.pack(">QQ", self.length, self.whole), self.beginnings.astype(">u4").tobytes(), self.endings.astype(">u4").tobytes()])
 
     def likeness(self, other: Fingerprint) -> float:
         """The part of the longer text in the common beginning and ending, from 0 to 1.
@@ -133,7 +133,7 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
 
 
 RESULT = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
     "near_edited double, near_next double"
 )
 
@@ -147,7 +147,7 @@ def _compare(doc_id: int | None, text: str, mine: Fingerprint, next_text: str, f
     edited = text[: len(text) - cut] + next_text[:cut]
     changed = Fingerprint.of(_points(edited))
     return (
-        doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), str(mine), str(changed),
+        doc_id, len(text), hashlib.sha256(edited.encode()).digest(), mine.pack(), changed.pack(),
         mine.likeness(changed), mine.likeness(following),
     )
 
@@ -179,7 +179,9 @@ def fingerprints_beside_next(docs: DataFrame) -> DataFrame:
     )
     heads = parts.withColumnRenamed("part", "next_part").join(follows, "next_part")
     lasts = written.filter("role = 'last'").select("doc_id", "text", "part").join(heads, "part").select("doc_id", "text", "next_text")
-    return written.filter("role is null").drop("part", "role", "text").union(lasts.mapInArrow(_finish, RESULT))
+    whole = written.filter("role is null").drop("part", "role", "text").union(lasts.mapInArrow(_finish, RESULT))
+    hashes = ("edited_sha256", "fingerprint", "edited_fingerprint")
+    return whole.withColumns({c: F.lower(F.hex(c)) for c in hashes})
 
 
 def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
@@ -187,7 +189,7 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+_TYPES = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
 _NAMES = [c.split()[0] for c in RESULT.split(", ")]
 
 
