@@ -66,7 +66,7 @@ class Passages:
             owner.append(np.repeat(np.arange(len(at)), counts))
         owner = np.concatenate(owner)
         order = np.argsort(owner, kind="stable")
-        self.grams = np.concatenate(grams)[order].astype(np.int64)
+        self.grams = np.concatenate(grams)[order].astype(np.int32)
         # A word of one byte still has one 3-gram, so no word is without any.
         self.gram_count = np.bincount(owner, minlength=len(at))
         words = np.diff(batch.first_word)
@@ -84,6 +84,21 @@ class Passages:
         self.first = np.cumsum(self.length) - self.length
 
 
+    @classmethod
+    def of_many(cls, texts: list[bytes]) -> Passages:
+        """The passages of any number of texts, laid out a few at a time to bound memory."""
+        parts = [(at, cls(chunk)) for at, chunk in text_chunks(texts)]
+        whole = parts[0][1]
+        whole.texts = len(texts)
+        words = np.cumsum([0, *(len(p.gram_count) for _, p in parts)])
+        held = np.cumsum([0, *(len(p.word) for _, p in parts)])
+        join = lambda name, offsets: np.concatenate([getattr(p, name) + o for (_, p), o in zip(parts, offsets)])
+        whole.word, whole.first, whole.text = join("word", words), join("first", held), join("text", [at for at, _ in parts])
+        for name in ("grams", "gram_count", "length"):
+            setattr(whole, name, np.concatenate([getattr(p, name) for _, p in parts]))
+        return whole
+
+
 def _means(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Means of consecutive groups of rows; every group has at least one."""
     if not len(counts):
@@ -136,11 +151,11 @@ def train(texts: list[bytes], toxic: np.ndarray, how: Training = Training()) ->
     if not len(texts) or toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(buckets, np.float32), -5.0)
     rng = np.random.default_rng(how.seed)
-    p = Passages(texts)
+    p = Passages.of_many(texts)
     gram_first = np.cumsum(p.gram_count) - p.gram_count
     # Row 0 stands for all buckets that are too rare; it stays at zero.
     known = np.flatnonzero(_buckets_in(p, how.passages))
-    row_of = np.zeros(buckets, np.int64)
+    row_of = np.zeros(buckets, np.int32)
     row_of[known] = np.arange(1, len(known) + 1)
     rows = row_of[p.grams]
     weights = {
