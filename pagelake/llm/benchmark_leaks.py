@@ -169,17 +169,21 @@ class LeakFinder:
             hashes = batch.word_hashes()
             text, first, vectors = _steps(batch, hashes, self.space)
             best: dict[tuple[int, int], tuple[float, float]] = {}
+            tried: set[tuple[int, int, int]] = set()
             for i in range(0, len(vectors), 8192):
                 near = vectors[i : i + 8192] @ self.vectors.T
                 for p, q in zip(*np.nonzero(near >= self.rules.cosine)):
                     item, owner = self.item[q], text[i + p]
-                    share = best.get((owner, item), (0.0, 0.0))[0]
-                    if share < 1:
-                        # The item's words stand about where this passage suggests.
-                        begin = first[i + p] - self.begin[q] - PASSAGE_WORDS
-                        region = hashes[max(begin, batch.first_word[owner]) : min(begin + len(self.words[item]) + 2 * PASSAGE_WORDS, batch.first_word[owner + 1])]
-                        share = max(share, self._share(item, region.tolist()))
-                        best[owner, item] = share, max(float(near[p, q]), best.get((owner, item), (0.0, 0.0))[1])
+                    share, cosine = best.get((owner, item), (0.0, 0.0))
+                    # The item's words stand about where this passage suggests;
+                    # passages that suggest nearly the same place share one look.
+                    place = (first[i + p] - self.begin[q]) // PASSAGE_WORDS
+                    if share < 1 and (owner, item, place) not in tried:
+                        tried.add((owner, item, place))
+                        begin = max((place - 1) * PASSAGE_WORDS, batch.first_word[owner])
+                        end = min((place + 2) * PASSAGE_WORDS + len(self.words[item]), batch.first_word[owner + 1])
+                        share = max(share, self._share(item, hashes[begin:end].tolist()))
+                    best[owner, item] = share, max(float(near[p, q]), cosine)
             for (owner, item), (share, cosine) in best.items():
                 if share:
                     out[at + owner].append({"item_id": self.ids[item], "share": share, "cosine": cosine})
