@@ -210,14 +210,34 @@ def train(texts: list[bytes], toxic: np.ndarray, how: Training = Training()) ->
     return fold()
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> tuple[list[bytes], np.ndarray]:
-    """The training texts and whether each is toxic, in a fixed order."""
-    known = docs.filter(F.length("text") <= how.chars).join(labels, "doc_id").select("doc_id", "text", "toxic")
-    rows = []
-    for label, most in ((0, how.clean_rows), (1, how.toxic_rows)):
-        one = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most)
-        rows += one.select("text", "toxic").collect()
-    return [r["text"].encode() for r in rows], np.array([r["toxic"] == 1 for r in rows], bool)
+def labelled_sample(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> DataFrame:
+    """The bounded training sample: text and toxic.
+
+    Ids are chosen without their texts, so only the chosen texts ever move.
+    Of rows that repeat an id one is taken.
+    """
+    known = docs.select("doc_id", F.length("text").alias("chars")).filter(F.col("chars") <= how.chars).join(labels, "doc_id")
+    first = lambda label, most: known.filter(F.col("toxic") == label).select("doc_id", "toxic").distinct().orderBy(
+        F.xxhash64("doc_id"), "doc_id"
+    ).limit(most)
+    chosen = first(0, how.clean_rows).union(first(1, how.toxic_rows))
+    # At most clean_rows + toxic_rows ids.
+    texts = docs.filter(F.length("text") <= how.chars).join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
+
+
+def train_on(sample: DataFrame, how: Training = Training()) -> ToxicityModel:
+    """Train in one task, which gets the bounded sample and returns the model."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((label, text) for b in batches for text, label in zip(utf8_list(b["text"]), b["toxic"].to_pylist()))
+        model = train([text for _, text in rows], np.array([label == 1 for label, _ in rows], bool), how)
+        yield pa.record_batch([pa.array([model.bucket_scores.tobytes()]), pa.array([float(model.bias)])], ["scores", "bias"])
+
+    row = sample.repartition(1).mapInArrow(fit, "scores binary, bias double").first()
+    if row is None:
+        return train([], np.zeros(0, bool))
+    return ToxicityModel(np.frombuffer(row["scores"], np.float32), row["bias"])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -236,7 +256,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str, how: Training = Training()) -> ToxicityModel:
     """A model from the labelled rows of ``docs`` outside the held-out fifth."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "toxic").filter(id_fold("doc_id", 5) != 0)
-    return train(*labelled_sample(docs.select("doc_id", "text"), labels, how), how)
+    return train_on(labelled_sample(docs.select("doc_id", "text"), labels, how), how)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
