@@ -138,6 +138,10 @@ class _Builder(HTMLParser):
         if self.doc.tag[self.stack[-1]] not in RAW_TEXT_ELEMENTS:
             self.doc.strings.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        # "<![...": a comment up to the next ">", as browsers read it.
+        return self.parse_bogus_comment(i)
+
     def finish(self) -> Document:
         self.close()
         while len(self.stack) > 1:
@@ -147,12 +151,9 @@ class _Builder(HTMLParser):
 
 
 def parse_html(html: str) -> Document:
-    """Build the element tree of one page; never raises on bad markup."""
+    """Build the element tree of one page; bad markup is read as browsers read it."""
     b = _Builder()
-    try:
-        b.feed(html)
-    except Exception:  # tokenizer gave up: keep what was built so far
-        pass
+    b.feed(html)
     return b.finish()
 
 

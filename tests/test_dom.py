@@ -72,3 +72,10 @@ def test_empty_and_garbage_input():
     assert parse_html("").text(0) == ""
     doc = parse_html("<<<>>> </div></div> <p>x")
     assert texts(doc, "p") == ["x"]
+
+
+def test_unknown_declarations_end_at_the_next_bracket():
+    for bad in ("<![foo[x]]>", "<![>", "<![ IE ]>", "<![CDATA[ x ]]>"):
+        page = parse_html(f"<p>one</p>{bad}<p>two</p>")
+        assert page.tag.count("p") == 2
+    assert parse_html("<p>one</p><![foo").tag.count("p") == 1
