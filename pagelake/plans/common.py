@@ -35,6 +35,7 @@ def page_facts(
     kinds: Sequence[str],
     words: Sequence[str] | None | bool = True,
     urls: DataFrame | None = None,
+    parse_tasks: int | None = None,
 ) -> DataFrame:
     """(url, ok, <kinds>) for every stored URL, judged on its latest fetch.
 
@@ -48,39 +49,35 @@ def page_facts(
     Kinds are null for unusable pages and for pages that cannot hold them
     (see ``parse_pages``).  ``words`` overrides the prefilter: a list of
     words, ``None``/``False`` to parse every usable page, ``True`` for the
-    kinds' own words.  ``urls`` (a one-column ``url`` DataFrame) keeps only
-    the facts of those URLs.
+    kinds' own words.  ``urls`` (a one-column ``url`` DataFrame) limits the
+    result, and the pages parsed, to those URLs.  ``parse_tasks`` deals the
+    pages out to so many tasks before the parse.
     """
     pages = read_crawl_pages(spark, data_dir)
+    if urls is not None:
+        pages = pages.join(urls.select("url").distinct(), "url", "left_semi")
     if words is True:
         lists = [KIND_TYPES[k][1] for k in kinds]
         words = None if any(w is None for w in lists) else [w for ws in lists for w in ws]
     ok = is_ok()
     wanted = ok & may_contain(F.col("html"), words) if words else ok
-    src = spread_for_parsing(pages.select("url", "fetched_at", "fetch_id", "status", "html")).select(
+    src = spread_for_parsing(pages.select("url", "fetched_at", "fetch_id", "status", "html"), parse_tasks).select(
         "url", "fetched_at", "fetch_id", ok.alias("ok"), F.when(wanted, F.col("html")).alias("html")
     )
     parsed = parse_pages(
         src, kinds, keep=("url", "fetched_at", "fetch_id", "ok"), prefilter=False, copies_of="fetch_id"
     )
-    if urls is not None:
-        parsed = parsed.join(urls.select("url").distinct(), "url", "left_semi")
     facts = latest_pages(parsed, ("url", "ok", *kinds))
     return materialize(facts, "page-facts")
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give the Python parse at least two tasks per core.
+def spread_for_parsing(df: DataFrame, parse_tasks: int | None = None) -> DataFrame:
+    """The pages as they lie, or dealt out to ``parse_tasks`` tasks.
 
-    A large store is scanned in many splits and is parsed where it lies.  A
-    small one may arrive as a single split (one parquet row group), which
-    would parse every page in one task; only then are the rows dealt out
-    round-robin first.
+    Pages are parsed where they are scanned.  A store of a few large row
+    groups gives few scan tasks; then a number here is worth the shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(2 * cores)
+    return df if parse_tasks is None else df.repartition(parse_tasks)
 
 
 def ok_urls(facts: DataFrame) -> DataFrame:
