@@ -33,7 +33,8 @@ DIMENSIONS = 48
 RARITY = 3
 #: A passage is three steps long and begins at every step.
 STEP_WORDS = 8
-PASSAGE_WORDS = 3 * STEP_WORDS
+PASSAGE_STEPS = 3
+PASSAGE_WORDS = PASSAGE_STEPS * STEP_WORDS
 #: Benchmark texts searched for in one pass over the documents.
 ITEMS_AT_ONCE = 10_000
 
@@ -131,19 +132,28 @@ def decompose(product: np.ndarray) -> np.ndarray:
 
 
 def _steps(batch: TextBatch, hashes: np.ndarray, space: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Latent unit vectors of the passages that begin at each step: text, first word, vector."""
+    """Every step of the texts: text, first word, and the sum of its words' places in the latent space."""
     words = np.diff(batch.first_word)
     steps = -(-words // STEP_WORDS)
     text = np.repeat(np.arange(len(words)), steps)
     first = batch.first_word[text] + ragged(np.zeros(len(words), np.int64), steps) * STEP_WORDS
-    if not len(first):
-        return text, first, np.zeros((0, DIMENSIONS), np.float32)
-    sums = np.add.reduceat(space[_features(hashes)], first, axis=0)
+    end = batch.first_word[text + 1]
+    # A step cut short by its text's end is filled up with a feature that adds nothing.
+    features = np.append(_features(hashes), len(space))
+    space = np.concatenate([space, np.zeros((1, DIMENSIONS), np.float32)])
+    sums = np.zeros((len(first), DIMENSIONS), np.float32)
+    for k in range(STEP_WORDS):
+        sums += space[features[np.where(first + k < end, first + k, -1)]]
+    return text, first, sums
+
+
+def _passages(text: np.ndarray, sums: np.ndarray, steps: int) -> np.ndarray:
+    """Latent unit vectors of the passages of ``steps`` steps that begin at each step."""
     whole = sums.copy()
-    for k in (1, 2):
+    for k in range(1, steps):
         same = text[k:] == text[:-k]
         whole[:-k][same] += sums[k:][same]
-    return text, first, whole / np.maximum(np.linalg.norm(whole, axis=1, keepdims=True), 1e-9)
+    return whole / np.maximum(np.linalg.norm(whole, axis=1, keepdims=True), 1e-9)
 
 
 class LeakFinder:
@@ -156,10 +166,14 @@ class LeakFinder:
         hashes = batch.word_hashes()
         self.words = [w.tolist() for w in np.split(hashes, batch.first_word[1:-1])]
         self.distinct = [frozenset(w) for w in self.words]
-        text, first, vectors = _steps(batch, hashes, space)
+        text, first, sums = _steps(batch, hashes, space)
+        vectors = _passages(text, sums, PASSAGE_STEPS)
         # Only whole passages, or a short text's single one.
         whole = (first + PASSAGE_WORDS <= batch.first_word[text + 1]) | (first == batch.first_word[text])
         self.item, self.begin, self.vectors = text[whole], (first - batch.first_word[text])[whole], vectors[whole]
+        # Words around a short text would hide it in a passage of full length.
+        short = np.flatnonzero(np.diff(batch.first_word)[self.item] < PASSAGE_WORDS)
+        self.sought = [(PASSAGE_STEPS, np.arange(len(self.item))), (PASSAGE_STEPS - 1, short)]
 
     def find(self, texts: list[bytes]) -> list[list[dict]]:
         """For each text its leaks: item_id, share of the item's words, and cosine."""
@@ -167,23 +181,35 @@ class LeakFinder:
         for at, chunk in text_chunks(texts):
             batch = TextBatch(chunk)
             hashes = batch.word_hashes()
-            text, first, vectors = _steps(batch, hashes, self.space)
-            best: dict[tuple[int, int], tuple[float, float]] = {}
-            tried: set[tuple[int, int, int]] = set()
-            for i in range(0, len(vectors), 8192):
-                near = vectors[i : i + 8192] @ self.vectors.T
-                for p, q in zip(*np.nonzero(near >= self.rules.cosine)):
-                    item, owner = self.item[q], text[i + p]
-                    share, cosine = best.get((owner, item), (0.0, 0.0))
+            text, first, sums = _steps(batch, hashes, self.space)
+            if not len(text):
+                continue
+            found = []
+            for steps, sought in self.sought:
+                vectors, wanted = _passages(text, sums, steps), self.vectors[sought].T
+                for i in range(0, len(vectors) if len(sought) else 0, 8192):
+                    near = (vectors[i : i + 8192] @ wanted).ravel()
+                    pairs = np.flatnonzero(near >= self.rules.cosine)
+                    p, q = np.divmod(pairs, len(sought))
+                    q = sought[q]
                     # The item's words stand about where this passage suggests;
                     # passages that suggest nearly the same place share one look.
-                    place = (first[i + p] - self.begin[q]) // PASSAGE_WORDS
-                    if share < 1 and (owner, item, place) not in tried:
-                        tried.add((owner, item, place))
-                        begin = max((place - 1) * PASSAGE_WORDS, batch.first_word[owner])
-                        end = min((place + 2) * PASSAGE_WORDS + len(self.words[item]), batch.first_word[owner + 1])
-                        share = max(share, self._share(item, hashes[begin:end].tolist()))
-                    best[owner, item] = share, max(float(near[p, q]), cosine)
+                    place = (first[i + p] - self.begin[q]) // STEP_WORDS
+                    found.append((text[i + p], self.item[q], place, near[pairs]))
+            owners, items, places, cosines = map(np.concatenate, zip(*found))
+            # The most alike first: a text found whole needs no further look.
+            order = np.lexsort((places, -cosines, items, owners))
+            best: dict[tuple[int, int], tuple[float, float]] = {}
+            tried: set[tuple[int, int, int]] = set()
+            for owner, item, place, cosine in zip(*(x[order].tolist() for x in (owners, items, places, cosines))):
+                share, highest = best.get((owner, item), (0.0, cosine))
+                if share < 1 and (owner, item, place) not in tried:
+                    tried.add((owner, item, place))
+                    begin = max((place - 1) * STEP_WORDS, batch.first_word[owner])
+                    # A text shorter than a passage may stand anywhere in it.
+                    length = max(len(self.words[item]), PASSAGE_WORDS)
+                    end = min((place + 2) * STEP_WORDS + length, batch.first_word[owner + 1])
+                    best[owner, item] = max(share, self._share(item, hashes[begin:end].tolist())), highest
             for (owner, item), (share, cosine) in best.items():
                 if share:
                     out[at + owner].append({"item_id": self.ids[item], "share": share, "cosine": cosine})
