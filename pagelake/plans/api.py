@@ -1,17 +1,16 @@
 """Search-API jobs: route stored responses, explode their record arrays, profile fields.
 
-Every public function here is a query taking ``(spark, data_dir)``.  JSON
-is parsed on the JVM: ``json_object_keys`` tells an object with an ``apps``
-key from anything else (null, malformed, non-object, missing key), and
-``from_json`` with string-typed fields reads records without ever failing a
-row on an unexpected value type.
+Every public function here is a query taking ``(spark, data_dir)``; those
+that read records also take the top-level key that holds them.  Each body is
+parsed once, strictly, by ``functions.json``; what follows is native.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagelake.functions.json import record_reader
 from pagelake.plans.jobs import first_per_key
 from pagelake.session import materialize, output_path
 from pagelake.sinks.files import write_csv, write_json
@@ -27,78 +26,60 @@ def distinct_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_api_responses(spark, data_dir).dropDuplicates(["response_id"])
 
 
-def has_key(body: Column, key: str) -> Column:
-    """True when ``body`` is a JSON object with top-level ``key`` (whatever its value)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(body), F.lit(key)), F.lit(False))
+def parsed_responses(responses: DataFrame, key: str = RECORDS_KEY) -> DataFrame:
+    """``responses`` (response_id, body) with parse_ok, has_key and the array of records under ``key``."""
+    schema, read = record_reader(key, RECORD_FIELDS)
+    return responses.select("response_id", "body").mapInArrow(read, schema)
 
 
-def record_texts(body: Column, key: str = RECORDS_KEY) -> Column:
-    """The elements of the top-level ``key`` array, each as JSON text; null unless an array."""
-    arr = F.from_json(body, f"struct<`{key}`: array<string>>")[key]
-    is_array = F.get_json_object(body, f"$.{key}").startswith("[")
-    return F.when(has_key(body, key) & is_array, arr)
-
-
-def api_response_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def api_response_routing(spark: SparkSession, data_dir: str, out_dir: str | None = None, key: str = RECORDS_KEY) -> DataFrame:
     """Route each response to the record table or to quarantine; quarantined bodies are written out."""
-    r = distinct_responses(spark, data_dir)
-    routed = r.select(
+    routed = parsed_responses(distinct_responses(spark, data_dir), key).select(
         "response_id",
         "body",
-        F.when(has_key(F.col("body"), RECORDS_KEY), F.lit("table")).otherwise(F.lit("raw")).alias("route"),
-        F.try_parse_json("body").isNotNull().alias("parse_ok"),
-        F.coalesce(F.size(record_texts(F.col("body"))), F.lit(0)).cast("int").alias("n_records"),
+        F.when(F.col("has_key"), F.lit("table")).otherwise(F.lit("raw")).alias("route"),
+        "parse_ok",
+        F.coalesce(F.size("records"), F.lit(0)).cast("int").alias("n_records"),
     )
     routed = materialize(routed, "api-routing")
     write_json(routed.filter(F.col("route") == "raw").select("response_id", "body"), output_path(spark, "raw_responses", out_dir))
     return routed.select("response_id", "route", "parse_ok", "n_records")
 
 
-def records(responses: DataFrame, key: str = RECORDS_KEY) -> DataFrame:
-    """One row per element of each response's record array, with typed fields."""
-    exploded = responses.select("response_id", F.posexplode(record_texts(F.col("body"), key)).alias("pos", "e"))
-    schema = ", ".join(f"`{f}`: string" for f in RECORD_FIELDS)
-    rec = F.from_json("e", f"struct<{schema}>")
-    obj = F.json_object_keys("e").isNotNull()
-    cols = []
-    for f in RECORD_FIELDS:
-        v = rec[f]
-        if f in _FIELD_TYPES:
-            v = v.try_cast(_FIELD_TYPES[f])
-        cols.append(F.when(obj, v).alias(f))
-    return exploded.select("response_id", F.col("pos").cast("int"), *cols)
-
-
-def api_records_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flat record table from responses holding an apps array; CSV and JSON Lines, quarantine aside."""
-    r = distinct_responses(spark, data_dir)
-    table = materialize(records(r), "api-records")
+def records(parsed: DataFrame) -> DataFrame:
+    """One row per element of each parsed response's record array, with typed fields."""
+    exploded = parsed.select("response_id", F.posexplode("records").alias("pos", "e"))
+    typed = [
+        (F.col("e")[f].try_cast(_FIELD_TYPES[f]) if f in _FIELD_TYPES else F.col("e")[f]).alias(f) for f in RECORD_FIELDS
+    ]
+    return exploded.select("response_id", F.col("pos").cast("int"), *typed)
+
+
+def api_records_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, key: str = RECORDS_KEY) -> DataFrame:
+    """Flat record table from responses holding ``key``; CSV and JSON Lines, quarantine aside."""
+    parsed = materialize(parsed_responses(distinct_responses(spark, data_dir), key), "api-parsed")
+    table = materialize(records(parsed), "api-records")
     write_csv(table, output_path(spark, "api_records_csv", out_dir))
     write_json(table, output_path(spark, "api_records_json", out_dir))
-    raw = r.filter(~has_key(F.col("body"), RECORDS_KEY)).select("response_id", "body")
+    raw = parsed.filter(~F.col("has_key")).select("response_id", "body")
     write_json(raw, output_path(spark, "api_quarantine", out_dir))
     return table
 
 
 def dedup_api_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first stored record per exact title (null titles form one group)."""
-    recs = records(distinct_responses(spark, data_dir))
+    recs = records(parsed_responses(distinct_responses(spark, data_dir)))
     return first_per_key(recs, ["title"], ["response_id", "pos"])
 
 
-def scan_api_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema-free explode of every apps array: each record's sorted field names and its title.
+def scan_api_records(spark: SparkSession, data_dir: str, key: str = RECORDS_KEY) -> DataFrame:
+    """Schema-free explode of every record array: each record's sorted field names and its title.
 
     ``title`` is kept only when it is a JSON string; other value types give null.
     """
-    r = distinct_responses(spark, data_dir)
-    e = r.select("response_id", F.posexplode(record_texts(F.col("body"))).alias("pos", "e"))
-    title = F.try_variant_get(F.try_parse_json("e"), "$.title", "variant")
-    return e.select(
-        "response_id",
-        F.col("pos").cast("int"),
-        F.array_sort(F.array_distinct(F.json_object_keys("e"))).alias("fields"),
-        F.when(F.schema_of_variant(title) == "STRING", title.cast("string")).alias("title"),
+    parsed = parsed_responses(distinct_responses(spark, data_dir), key)
+    return parsed.select("response_id", F.posexplode("records").alias("pos", "e")).select(
+        "response_id", F.col("pos").cast("int"), F.col("e.names").alias("fields"), F.col("e.string_title").alias("title")
     )
 
 
@@ -191,7 +172,7 @@ def api_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pagelake.functions.text import strip_text
 
-    recs = records(distinct_responses(spark, data_dir)).filter(F.col("title").isNotNull())
+    recs = records(parsed_responses(distinct_responses(spark, data_dir))).filter(F.col("title").isNotNull())
     keyed = recs.select(F.lower(strip_text("title")).alias("title_key"), "title", "response_id")
     spellings = keyed.groupBy("title_key", "title").agg(
         F.count("*").alias("n_records"), F.min("response_id").alias("first_response_id")

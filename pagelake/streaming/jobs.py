@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.text import strip_text
 from pagelake.operators.extract import parse_pages
-from pagelake.plans.api import records
+from pagelake.plans.api import parsed_responses, records
 from pagelake.plans.pages import utc_hour
 from pagelake.session import work_path
 from pagelake.sinks.tables import _fs
@@ -244,9 +244,10 @@ def stream_api_records(spark: SparkSession, data_dir: str, root: str | None = No
         .select("response_id", "body")
         .dropDuplicates(["response_id"])
     )
+    parsed = parsed_responses(fresh)
     outputs = {
-        "records": records(fresh).select("response_id", "pos", "title", "product_id", "developer", "rating"),
-        "quarantine": fresh.filter(F.try_parse_json("body").isNull()),
+        "records": records(parsed).select("response_id", "pos", "title", "product_id", "developer", "rating"),
+        "quarantine": parsed.filter(~F.col("parse_ok")).select("response_id", "body"),
     }
     for name, rows in outputs.items():
         q = (
