@@ -100,11 +100,10 @@ class Passages:
 
 
 def _means(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Means of consecutive groups of rows; every group has at least one."""
+    """Means of consecutive groups along the last axis; every group has at least one member."""
     if not len(counts):
-        return np.zeros((0, *values.shape[1:]), values.dtype)
-    sums = np.add.reduceat(values, np.cumsum(counts) - counts, axis=0)
-    return sums / (counts if values.ndim == 1 else counts[:, None])
+        return np.zeros((*values.shape[:-1], 0), values.dtype)
+    return np.add.reduceat(values, np.cumsum(counts) - counts, axis=-1) / counts.astype(values.dtype)
 
 
 @dataclass(frozen=True)
@@ -160,7 +159,7 @@ def train(texts: list[bytes], toxic: np.ndarray, how: Training = Training()) ->
     rows = row_of[p.grams]
     weights = {
         # N-grams that training never meets stay at zero and say nothing.
-        "vectors": np.zeros((len(known) + 1, how.size), np.float32),
+        "vectors": np.zeros((how.size, len(known) + 1), np.float32),
         "layer": rng.normal(0, 0.3, (how.size, 2)).astype(np.float32),
         "bias": np.zeros(2, np.float32),
     }
@@ -170,7 +169,7 @@ def train(texts: list[bytes], toxic: np.ndarray, how: Training = Training()) ->
     def fold() -> ToxicityModel:
         difference = weights["layer"][:, 1] - weights["layer"][:, 0]
         scores = np.zeros(buckets, np.float32)
-        scores[known] = weights["vectors"][1:] @ difference
+        scores[known] = difference @ weights["vectors"][:, 1:]
         return ToxicityModel(scores, float(weights["bias"][1] - weights["bias"][0]))
 
     clean = np.flatnonzero(~toxic[p.text])
@@ -187,21 +186,21 @@ def train(texts: list[bytes], toxic: np.ndarray, how: Training = Training()) ->
             distinct, word = np.unique(word, return_inverse=True)
             counts = p.gram_count[distinct]
             grams = rows[ragged(gram_first[distinct], counts)]
-            vectors = _means(weights["vectors"][grams], counts)
-            means = _means(vectors[word], p.length[part]) * (p.length[part] / PASSAGE_WORDS)[:, None]
-            logits = means @ weights["layer"] + weights["bias"]
+            vectors = _means(np.take(weights["vectors"], grams, axis=1), counts)
+            filled = (p.length[part] / PASSAGE_WORDS).astype(np.float32)
+            means = _means(vectors[:, word], p.length[part]) * filled
+            logits = means.T @ weights["layer"] + weights["bias"]
             chance = np.exp(logits - logits.max(axis=1, keepdims=True))
             chance /= chance.sum(axis=1, keepdims=True)
             wrong = (chance - np.eye(2, dtype=np.float32)[toxic[p.text[part]].astype(int)]) / len(part)
-            to_words = np.repeat(wrong @ weights["layer"].T / PASSAGE_WORDS, p.length[part], axis=0)
-            to_grams = np.stack([np.bincount(word, to_words[:, k], len(distinct)) for k in range(how.size)], 1) / counts[:, None]
-            to_grams = np.repeat(to_grams, counts, axis=0)
+            to_words = np.repeat(weights["layer"] @ wrong.T / PASSAGE_WORDS, p.length[part], axis=1)
+            to_grams = [np.repeat(np.bincount(word, x, len(distinct)) / counts, counts) for x in to_words]
             gradients = {
-                "vectors": np.stack([np.bincount(grams, to_grams[:, k], len(known) + 1) for k in range(how.size)], 1),
-                "layer": means.T @ wrong,
+                "vectors": np.array([np.bincount(grams, x, len(known) + 1) for x in to_grams], np.float32),
+                "layer": means @ wrong,
                 "bias": wrong.sum(axis=0),
             }
-            gradients["vectors"][0] = 0
+            gradients["vectors"][:, 0] = 0
             for k, g in gradients.items():
                 m, v = moments[k]
                 m += 0.1 * (g - m)
