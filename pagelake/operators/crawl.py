@@ -145,8 +145,9 @@ def reachable_urls(
     spark = states.sparkSession
     stored = states.select("url")
     ok = states.filter("ok").select("url")
+    # Distinct first: a distinct after the join would keep all links to one busy page in one task.
     links = materialize(
-        links.join(stored.withColumnRenamed("url", "link"), "link", "left_semi").select("url", "link").distinct(),
+        links.select("url", "link").distinct().join(stored.withColumnRenamed("url", "link"), "link", "left_semi").select("url", "link"),
         "reach-links",
     )
     levels = [materialize(chain_jumps(chain_edges, ok), "reach-jumps")]

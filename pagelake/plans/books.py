@@ -106,12 +106,18 @@ def catalogue_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_market_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Crawl each catalogue and write the book table plus the market statistics as CSV."""
-    books = catalogue_books(spark, data_dir)
+    """Crawl each catalogue and write the book table plus the market statistics as CSV.
+
+    Listings name no category, so the returned column is null; the files by
+    category take it from the books' detail pages.
+    """
+    books, facts = catalogue_with_facts(spark, data_dir)
+    detailed = enrich_with_details(books.drop("category"), facts, "detail_url")
+    categorised = materialize(detailed.select("price", F.col("main_category").alias("category")), "market-categories")
     write_csv(books, output_path(spark, "catalogue_books", out_dir))
     write_csv(stats.avg_price_by("rating", books), output_path(spark, "avg_price_by_rating", out_dir))
-    write_csv(stats.avg_price_by("category", books), output_path(spark, "avg_price_by_category", out_dir))
-    write_csv(stats.price_stats_by("category", books), output_path(spark, "price_stats_by_category", out_dir))
+    write_csv(stats.avg_price_by("category", categorised), output_path(spark, "avg_price_by_category", out_dir))
+    write_csv(stats.price_stats_by("category", categorised), output_path(spark, "price_stats_by_category", out_dir))
     write_csv(stats.out_of_stock(books), output_path(spark, "out_of_stock_books", out_dir))
     write_csv(stats.price_alerts(books, PRICE_ALERT_THRESHOLD), output_path(spark, "price_alerts", out_dir))
     return books

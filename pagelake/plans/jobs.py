@@ -66,8 +66,8 @@ def keyword_matches(spark: SparkSession, data_dir: str, keyword: str = KEYWORD,
     return materialize(cards.filter(keyword_match(keyword, "title", "description")), "job-matches")
 
 
-def job_keyword_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = keyword_matches(spark, data_dir).select(
+def job_keyword_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None, keyword: str = KEYWORD) -> DataFrame:
+    out = keyword_matches(spark, data_dir, keyword).select(
         *ORDER, "title", "company", "location", "date_posted", "apply_url", "description"
     )
     write_json(out, output_path(spark, "python_jobs", out_dir))
@@ -85,14 +85,14 @@ def first_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFram
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def postings(spark: SparkSession, data_dir: str, facts=None, chains=None) -> DataFrame:
-    cleaned = clean_cards(keyword_matches(spark, data_dir, KEYWORD, facts, chains))
+def postings(spark: SparkSession, data_dir: str, facts=None, chains=None, keyword: str = KEYWORD) -> DataFrame:
+    cleaned = clean_cards(keyword_matches(spark, data_dir, keyword, facts, chains))
     return materialize(first_per_key(cleaned, POSTING_KEY, ORDER), "job-postings")
 
 
-def job_postings_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cleaned, deduplicated python postings; written as CSV under a run stamp, with counts."""
-    out = postings(spark, data_dir).select(
+def job_postings_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None, keyword: str = KEYWORD) -> DataFrame:
+    """Cleaned, deduplicated postings that mention ``keyword``; written as CSV under a run stamp, with counts."""
+    out = postings(spark, data_dir, keyword=keyword).select(
         *ORDER, "title", "company", "location", "date_posted", "apply_url", "description", "contract_type"
     )
     stamp = run_stamp()

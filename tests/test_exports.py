@@ -8,7 +8,7 @@ import os
 import re
 
 from conftest import data_dir
-from pagelake.plans import categories, jobs
+from pagelake.plans import books, categories, jobs
 
 
 def read_csv_parts(path):
@@ -31,6 +31,20 @@ def test_cleaned_postings_are_kept_under_a_run_stamp(spark, out_dir):
     assert len(rows) == out.count()
 
 
+def test_postings_for_another_keyword(spark, out_dir):
+    found = jobs.job_postings_clean(spark, data_dir("sf0.001"), out_dir, keyword="a").collect()
+    assert found and all("a" in f"{r['title']} {r['description']}".lower() for r in found)
+    assert any("python" not in f"{r['title']} {r['description']}".lower() for r in found)
+
+
+def test_market_files_by_category_have_categories(spark, out_dir):
+    market = books.catalogue_market_crawl(spark, data_dir("sf0.001"), out_dir)
+    assert market.filter("category IS NOT NULL").isEmpty()
+    want = {r["category"] for r in books.avg_price_by_category(spark, data_dir("sf0.001")).collect()}
+    for name in ("avg_price_by_category", "price_stats_by_category"):
+        assert {r["category"] for r in read_csv_parts(os.path.join(out_dir, name))} == want != set()
+
+
 def test_ranking_csv_is_ordered_by_mean_price_then_category(spark, out_dir):
     ranking = categories.category_ranking_crawl(spark, data_dir("odd"), out_dir)
     rows = read_csv_parts(os.path.join(out_dir, "category_ranking"))
