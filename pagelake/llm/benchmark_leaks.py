@@ -182,7 +182,7 @@ class LeakFinder:
             batch = TextBatch(chunk)
             hashes = batch.word_hashes()
             text, first, sums = _steps(batch, hashes, self.space)
-            if not len(text):
+            if not len(text) or not self.ids:
                 continue
             found = []
             for steps, sought in self.sought:

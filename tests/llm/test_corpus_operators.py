@@ -260,3 +260,14 @@ def test_fuzzy_lines_keep_the_first_of_each_group(spark, odd_rows):
     found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, SCHEMA)).filter("not kept").collect()
     assert sorted(tuple(r)[:4] for r in found) == [(2, 2, 1, 1), (3, 0, 1, 0)]
     assert fuzzy_lines.repeated_lines(odd_rows).filter("doc_id = 4").count() == 0
+
+
+def test_short_benchmark_text_late_in_a_passage():
+    """A text shorter than a passage is found wherever it stands, and a search for nothing finds nothing."""
+    rng = np.random.default_rng(5)
+    space = rng.normal(size=(1 << benchmark_leaks.FEATURE_BITS, benchmark_leaks.DIMENSIONS)).astype(np.float32)
+    item = " ".join(f"item{i}" for i in range(16))
+    texts = [" ".join([*(f"other{i}" for i in range(before)), item, *(f"more{i}" for i in range(40))]).encode() for before in (0, 8, 15, 23)]
+    finder = benchmark_leaks.LeakFinder([(7, item)], space)
+    assert [[leak["item_id"] for leak in leaks] for leaks in finder.find([*texts, b"", b"one two"])] == [[7]] * 4 + [[], []]
+    assert benchmark_leaks.LeakFinder([], space).find(texts) == [[]] * 4
