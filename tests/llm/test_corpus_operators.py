@@ -262,6 +262,26 @@ def test_fuzzy_lines_keep_the_first_of_each_group(spark, odd_rows):
     assert fuzzy_lines.repeated_lines(odd_rows).filter("doc_id = 4").count() == 0
 
 
+def test_short_lines_repeat_with_a_changed_date_name_or_spelling(spark):
+    """The lines are made up; each pair is shorter than 80 bytes."""
+    pairs = [
+        ("Copyright 2021 Example Press, all rights reserved worldwide.", "Copyright 2022 Example Press, all rights reserved worldwide."),
+        ("Signed at the town hall by Anna Weber, head of the registry.", "Signed at the town hall by Paul Weber, head of the registry."),
+        ("Please subscribe to our weekly newsletter for more recipes.", "Please subscribe to our weekly newslettre for more recipes."),
+        ("Nothing in this line stands in any other one, not even once.", "Quite different words make up its partner: blue fjord, zinc."),
+    ]
+    rows = [(10 * side + i, pair[side], "a") for i, pair in enumerate(pairs) for side in (0, 1)]
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, SCHEMA)).filter("not kept").collect()
+    assert sorted(tuple(r)[:4] for r in found) == [(10, 0, 0, 0), (11, 0, 1, 0), (12, 0, 2, 0)]
+
+
+def test_long_lines_of_the_same_words_are_no_repeats():
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("etaoinshr"), rng.integers(2, 8))) for _ in range(2000)]
+    a, b = fuzzy_lines.line_shingles([" ".join(rng.choice(words, 8000)).encode() for _ in range(2)])
+    assert len(np.intersect1d(a, b)) < 0.5 * len(np.union1d(a, b))
+
+
 def test_short_benchmark_text_late_in_a_passage():
     """A text shorter than a passage is found wherever it stands, and a search for nothing finds nothing."""
     rng = np.random.default_rng(5)
