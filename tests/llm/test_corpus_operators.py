@@ -275,6 +275,13 @@ def test_short_lines_repeat_with_a_changed_date_name_or_spelling(spark):
     assert sorted(tuple(r)[:4] for r in found) == [(10, 0, 0, 0), (11, 0, 1, 0), (12, 0, 2, 0)]
 
 
+def test_repeated_lines_name_the_first_of_their_group(spark, tmp_path):
+    rows = [(1, "only here\na line that stands in two documents", "a"), (2, "A line that stands in two documents\nnot there", "a"), (3, "alone", "b")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: (r["n_lines"], r["n_repeated"], [tuple(x) for x in r["repeated_lines"]]) for r in fuzzy_lines.document_repeated_lines(spark, str(tmp_path)).collect()}
+    assert found == {1: (2, 0, [(1, 1, 1)]), 2: (2, 1, [(0, 1, 1)]), 3: (1, 0, [])}
+
+
 def test_long_lines_of_the_same_words_are_no_repeats():
     rng = np.random.default_rng(3)
     words = ["".join(rng.choice(list("etaoinshr"), rng.integers(2, 8))) for _ in range(2000)]
