@@ -5,9 +5,10 @@ decomposition of the whole corpus' passages gives a small latent space:
 every task multiplies its passages with random directions and back, Spark
 sums the products, and their orthonormal basis spans the strongest word
 associations.  Document passages close to a benchmark passage in that space
-are candidates.  A candidate counts as a leak when its words hold most of the
-benchmark text in order, or a good part of it together with its last words,
-the place of the answer.
+are candidates, and so is every place of a word that a leak can't do without,
+so short and reworded copies don't depend on how close they come.  A candidate
+counts as a leak when its words hold most of the benchmark text in order, or a
+good part of it together with its last words, the place of the answer.
 """
 
 from __future__ import annotations
@@ -159,7 +160,8 @@ def _passages(text: np.ndarray, sums: np.ndarray, steps: int) -> np.ndarray:
 class LeakFinder:
     """Benchmark texts (id, text) in the latent space, ready to be searched for."""
 
-    def __init__(self, items: list[tuple[int, str]], space: np.ndarray, rules: Rules = Rules()):
+    def __init__(self, items: list[tuple[int, str]], space: np.ndarray, rules: Rules = Rules(), weights: np.ndarray | None = None):
+        """``weights`` has each feature's inverse frequency; without it all words count as equally rare."""
         self.space, self.rules = space, rules
         self.ids = [i for i, _ in items]
         batch = TextBatch([t.encode() for _, t in items])
@@ -174,6 +176,36 @@ class LeakFinder:
         # Words around a short text would hide it in a passage of full length.
         short = np.flatnonzero(np.diff(batch.first_word)[self.item] < PASSAGE_WORDS)
         self.sought = [(PASSAGE_STEPS, np.arange(len(self.item))), (PASSAGE_STEPS - 1, short)]
+        rarity = (np.ones(len(space)) if weights is None else weights)[_features(hashes)]
+        keys = [
+            (word, item, place)
+            for item, (a, b) in enumerate(zip(batch.first_word[:-1], batch.first_word[1:]))
+            for place in self._key_places(rarity[a:b])
+            for word in [self.words[item][place]]
+        ]
+        keys.sort()
+        self.key_word = np.array([k[0] for k in keys], np.uint64)
+        self.key_item, self.key_place = (np.array([k[i] for k in keys], np.int64) for i in (1, 2))
+        self.has_key = np.zeros(len(space), bool)
+        self.has_key[_features(self.key_word)] = True
+
+    def _key_places(self, rarity: np.ndarray) -> set[int]:
+        """Places of rare words in an item, at least one of which every leak of it holds.
+
+        A leak by its share of words lacks so many at most; of one more than
+        that, one is there.  A leak by its answer has all of the last words.
+        """
+        n = len(rarity)
+        lacking = sum((n - k) / n >= self.rules.certain for k in range(1, n + 1))
+        answer = max(n - self.rules.answer_words, 0)
+        return {*np.argsort(-rarity, kind="stable")[: lacking + 1].tolist(), answer + int(np.argmax(rarity[answer:]))}
+
+    def _by_key(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every key word among ``hashes``: where it stands, its item, and its place in the item."""
+        at = np.flatnonzero(self.has_key[_features(hashes)])
+        low, high = (np.searchsorted(self.key_word, hashes[at], side) for side in ("left", "right"))
+        key = ragged(low, high - low)
+        return np.repeat(at, high - low), self.key_item[key], self.key_place[key]
 
     def find(self, texts: list[bytes]) -> list[list[dict]]:
         """For each text its leaks: item_id, share of the item's words, and cosine."""
@@ -184,7 +216,12 @@ class LeakFinder:
             text, first, sums = _steps(batch, hashes, self.space)
             if not len(text) or not self.ids:
                 continue
-            found = []
+            at_word, item, place = self._by_key(hashes)
+            owner = np.searchsorted(batch.first_word, at_word, side="right") - 1
+            begin = np.maximum(at_word - place - batch.first_word[owner], 0)
+            here = _passages(text, sums, PASSAGE_STEPS)[np.searchsorted(text, owner) + begin // STEP_WORDS]
+            cosine = np.einsum("ij,ij->i", here, self.vectors[np.searchsorted(self.item, item)])
+            found = [(owner, item, (at_word - place) // STEP_WORDS, cosine)]
             for steps, sought in self.sought:
                 vectors, wanted = _passages(text, sums, steps), self.vectors[sought].T
                 for i in range(0, len(vectors) if len(sought) else 0, 8192):
@@ -205,10 +242,12 @@ class LeakFinder:
                 share, highest = best.get((owner, item), (0.0, cosine))
                 if share < 1 and (owner, item, place) not in tried:
                     tried.add((owner, item, place))
-                    begin = max((place - 1) * STEP_WORDS, batch.first_word[owner])
+                    # Words put in between move the item's ends apart.
+                    slack = len(self.words[item]) // 4
+                    begin = max((place - 1) * STEP_WORDS - slack, batch.first_word[owner])
                     # A text shorter than a passage may stand anywhere in it.
                     length = max(len(self.words[item]), PASSAGE_WORDS)
-                    end = min((place + 2) * STEP_WORDS + length, batch.first_word[owner + 1])
+                    end = min((place + 2) * STEP_WORDS + length + slack, batch.first_word[owner + 1])
                     best[owner, item] = max(share, self._share(item, hashes[begin:end].tolist())), highest
             for (owner, item), (share, cosine) in best.items():
                 if share:
@@ -256,10 +295,11 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) ->
     found = docs.withColumn("leaks", F.array().cast(leak))
     if not blocks:
         return found
-    space = latent_space(docs, inverse_frequencies(docs))
+    weights = inverse_frequencies(docs)
+    space = latent_space(docs, weights)
     for block in range(blocks):
         mine = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(LeakFinder([(r["item_id"], r["text"]) for r in mine], space, rules))
+        shared = docs.sparkSession.sparkContext.broadcast(LeakFinder([(r["item_id"], r["text"]) for r in mine], space, rules, weights))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64()), ("cosine", pa.float64())]))

@@ -298,3 +298,17 @@ def test_short_benchmark_text_late_in_a_passage():
     finder = benchmark_leaks.LeakFinder([(7, item)], space)
     assert [[leak["item_id"] for leak in leaks] for leaks in finder.find([*texts, b"", b"one two"])] == [[7]] * 4 + [[], []]
     assert benchmark_leaks.LeakFinder([], space).find(texts) == [[]] * 4
+
+
+def test_reworded_and_short_benchmark_texts_are_found():
+    """Copies that the word order accepts are found wherever the latent space puts them."""
+    rng = np.random.default_rng(6)
+    space = rng.normal(size=(1 << benchmark_leaks.FEATURE_BITS, benchmark_leaks.DIMENSIONS)).astype(np.float32)
+    items = [(n, [f"item{n}x{i}" for i in range(n)]) for n in (5, 8, 16, 40)]
+    finder = benchmark_leaks.LeakFinder([(n, " ".join(item)) for n, item in items], space)
+    for n, item in items:
+        for before in range(0, 30, 3):
+            copy = [f"new{i}" if i % 5 == before % 5 else w for i, w in enumerate(item[: n - n % 5])] + item[n - n % 5 :]
+            for held in (item, copy):
+                text = " ".join([*(f"other{i}" for i in range(before)), *held, *(f"more{i}" for i in range(40))])
+                assert [leak["item_id"] for leak in finder.find([text.encode()])[0]] == [n]
