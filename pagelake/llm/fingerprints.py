@@ -4,8 +4,10 @@ A text's prefix hashes are running sums of ``code point * base**position``
 modulo a prime.  Two of them give the hash of any span, so the equality of
 two spans costs two reads, and a binary search over lengths finds how far
 two texts agree from given places on.  A fingerprint keeps the hash of the
-whole text and a few dozen hashes of its beginnings and endings, enough to
-find the common beginning and ending of two texts without the texts.
+whole text, a few dozen hashes of its beginnings and endings, enough to find
+the common beginning and ending of two texts without the texts, and those of
+a few dozen short spans from anywhere in it, chosen by their content, which
+tell how much two texts share between their differences.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ PRIMES = (2147483647, 2147483629)
 BASES = (1103515245, 1540483477)
 #: Beginnings and endings that a fingerprint holds, at most.
 MARKS = 32
+#: Characters of a span chosen by content, and how many a fingerprint holds, at most.
+SPAN_CHARS = 16
+SPANS = 32
 
 _tables: dict[tuple[int, int], np.ndarray] = {}
 
@@ -78,13 +83,14 @@ class PrefixHashes:
 
 @dataclass(frozen=True)
 class Fingerprint:
-    """Hashes of a text's beginnings and endings of ``step``, 2 * ``step``, ... characters."""
+    """Hashes of a text's beginnings and endings of ``step``, 2 * ``step``, ... characters, and its least span hashes."""
 
     length: int
     whole: int
     step: int
     beginnings: np.ndarray
     endings: np.ndarray
+    spans: np.ndarray
 
     @classmethod
     def of(cls, points: np.ndarray) -> Fingerprint:
@@ -98,17 +104,21 @@ class Fingerprint:
             n, int(hashes.spans(0, n)), step,
             fold(hashes.spans(np.zeros_like(lengths), lengths)),
             fold(hashes.spans(n - lengths, np.full_like(lengths, n))),
+            _least(fold(hashes.spans(slice(0, max(n - SPAN_CHARS, 0) + 1), slice(min(n, SPAN_CHARS), n + 1)))),
         )
 
     def pack(self) -> bytes:
-        """Length and whole hash in 8 bytes each, then beginnings and endings in 4 bytes each."""
-        return b"".join([struct.pack(">QQ", self.length, self.whole), self.beginnings.astype(">u4").tobytes(), self.endings.astype(">u4").tobytes()])
+        """Length and whole hash in 8 bytes each, then beginnings, endings and spans in 4 bytes each."""
+        marks = (self.beginnings, self.endings, self.spans)
+        return b"".join([struct.pack(">QQ", self.length, self.whole), *(m.astype(">u4").tobytes() for m in marks)])
 
     def likeness(self, other: Fingerprint) -> float:
-        """The part of the longer text in the common beginning and ending, from 0 to 1.
+        """The part of the longer text that both share, from 0 to 1.
 
-        Lengths are known to ``step`` characters only and rounded down.
-        Equal texts, empty ones too, give 1.
+        The common beginning and ending are known to ``step`` characters,
+        rounded down.  Where the spans suggest that more is shared, their
+        estimate counts; it is off by about 0.1.  Equal texts, empty ones
+        too, give 1.
         """
         if (self.length, self.whole) == (other.length, other.whole):
             return 1.0
@@ -117,7 +127,21 @@ class Fingerprint:
             _agreeing(a[step // self.step - 1 :: step // self.step], b[step // other.step - 1 :: step // other.step])
             for a, b in ((self.beginnings, other.beginnings), (self.endings, other.endings))
         )
-        return min(common * step, self.length, other.length) / max(self.length, other.length)
+        return max(min(common * step, self.length, other.length) / max(self.length, other.length), self._shared_spans(other))
+
+    def _shared_spans(self, other: Fingerprint) -> float:
+        """The part of the longer text's spans that the other has too, estimated from the least hashes of both."""
+        least = np.union1d(self.spans, other.spans)[:SPANS]
+        both = np.isin(least, self.spans) & np.isin(least, other.spans)
+        shared = both.mean() * (self.length + other.length) / (1 + both.mean())
+        return float(min(shared, self.length, other.length) / max(self.length, other.length))
+
+
+def _least(hashes: np.ndarray) -> np.ndarray:
+    """The ``SPANS`` least distinct hashes, or all if there are fewer."""
+    # Of evenly spread hashes about four times as many as wanted lie below this bound.
+    low = np.unique(hashes[hashes < min((SPANS << 34) // len(hashes), (1 << 32) - 1)])
+    return (low if len(low) >= SPANS else np.unique(hashes))[:SPANS]
 
 
 def _agreeing(a: np.ndarray, b: np.ndarray) -> int:

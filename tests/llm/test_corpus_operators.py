@@ -312,3 +312,13 @@ def test_reworded_and_short_benchmark_texts_are_found():
             for held in (item, copy):
                 text = " ".join([*(f"other{i}" for i in range(before)), *held, *(f"more{i}" for i in range(40))])
                 assert [leak["item_id"] for leak in finder.find([text.encode()])[0]] == [n]
+
+
+def test_likeness_counts_what_stands_between_differences():
+    rng = np.random.default_rng(8)
+    text = rng.integers(97, 123, 6000).astype(np.uint32)
+    edited = text.copy()
+    edited[[0, 1500, 3000, 4500, -1]] = ord("#")
+    a, b = fingerprints.Fingerprint.of(text), fingerprints.Fingerprint.of(edited)
+    assert a.likeness(b) == b.likeness(a) > 0.8
+    assert a.likeness(fingerprints.Fingerprint.of(rng.integers(97, 123, 6000).astype(np.uint32))) < 0.1
