@@ -7,8 +7,8 @@ however many words there are, and still gives every word its own chance.
 
 Training is Baum-Welch: tasks run the forward-backward pass over their part
 of the corpus, Spark sums the expected counts, and the next round starts from
-them.  Early rounds use small disjoint shares of the documents and the last
-one the largest, so all training documents are used, most of them once.
+them.  Early rounds use small shares of the documents to find the states, and
+the last one takes its counts from all training documents.
 Scoring runs the scaled forward recursion over every whole text.
 """
 
@@ -40,7 +40,7 @@ END = np.uint64(0x5851F42D4C957F2D)
 #: Words gathered in a task before their counts are handed on.
 COUNT_AT_ONCE = 1 << 22
 #: Documents are dealt into 32 shares; each round of training uses those named.
-ROUNDS = ((0,), (0,), (0,), (0,), (1,), (2, 3), (4, 5, 6, 7), tuple(range(8, 32)))
+ROUNDS = ((0,), (0,), (0,), (0,), (1,), (2, 3), (4, 5, 6, 7), tuple(range(32)))
 STRIP = 256
 
 

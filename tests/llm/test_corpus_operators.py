@@ -322,3 +322,15 @@ def test_likeness_counts_what_stands_between_differences():
     a, b = fingerprints.Fingerprint.of(text), fingerprints.Fingerprint.of(edited)
     assert a.likeness(b) == b.likeness(a) > 0.8
     assert a.likeness(fingerprints.Fingerprint.of(rng.integers(97, 123, 6000).astype(np.uint32))) < 0.1
+
+
+def test_training_ends_with_counts_of_every_document(spark):
+    """Each document repeats a word of its own 2,000 times."""
+    docs = spark.createDataFrame([(i, f"word{i} " * 2000, "a") for i in range(64)], SCHEMA)
+    words = language_model.vocabulary(language_model.word_counts(docs))
+    usual = language_model.symbol_shares(words)
+    emit = language_model.train(docs, words, usual).emit
+    # The last symbol never occurs, so its chances show how each state's counts were scaled.
+    counts = (emit / emit[-1] * usual[-1]).sum(axis=1)[: len(words.counts)]
+    own = counts[words.counts == 2000]
+    assert len(own) == 64 and own.min() > 0.9 * own.max()
