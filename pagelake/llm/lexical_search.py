@@ -30,7 +30,7 @@ from pagelake.session import materialize
 from pagelake.sources.store import table_path
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Different (item, term) pairs sought at a time.
 SOUGHT_TERMS = 1 << 20
 #: Documents looked at before the strata left are weighed against the best found.
