@@ -27,6 +27,8 @@ from pagelake.llm.token_files import word_tokenizer
 
 #: A conversation goes on in another row once a row holds so many ids.
 ROW_IDS = 1 << 20
+#: Ids read back at a time; only a row of more ids makes more.
+READ_IDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -179,7 +181,7 @@ def read_chats(formatted: DataFrame, tokenizer_file: str, template: ChatTemplate
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = chat_codec(tokenizer_file, template)
         unescape = codec.escaper.unescape
-        for rows in batches:
+        for rows in (few for batch in batches for few in _few_ids(batch)):
             ids = rows["input_ids"].flatten().to_numpy()
             mask = rows["loss_mask"].flatten().to_numpy(zero_copy_only=False) > 0
             marks = np.flatnonzero(ids >= codec.first_mark)
@@ -206,3 +208,10 @@ def read_chats(formatted: DataFrame, tokenizer_file: str, template: ChatTemplate
 
     columns = formatted.select("conv_id", "part", "input_ids", "loss_mask")
     return columns.mapInArrow(read, "conv_id long, part int, pos int, role string, text string, learnt_text string, n_chars long")
+
+
+def _few_ids(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``READ_IDS`` ids."""
+    slices = np.cumsum(rows["input_ids"].value_lengths().to_numpy()) // READ_IDS
+    cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), rows.num_rows]
+    return (rows.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))

@@ -48,6 +48,7 @@ def test_turns_come_back(spark):
 
 def test_long_conversations_go_on_in_further_rows(spark, monkeypatch):
     monkeypatch.setattr(chat_format, "ROW_IDS", 8)
+    monkeypatch.setattr(chat_format, "READ_IDS", 20)
     formatted = format_chats(spark.createDataFrame(rows_of(CHATS), TURNS).coalesce(1), TOKENIZER)
     assert turns_of(read_chats(formatted, TOKENIZER)) == expected(CHATS)
     assert [r.part for r in formatted.filter("conv_id = 1").orderBy("part").collect()] == [0, 1]
