@@ -26,7 +26,9 @@ descendants of node ``i`` are exactly the nodes ``i+1 .. end[i]``.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
+from collections import Counter
+from html import unescape
 from html.parser import HTMLParser
 
 # Elements that never have content (HTML "void elements").
@@ -95,6 +97,9 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.doc = Document()
         self.stack = [0]
+        # Open elements by tag: an end tag without one needs no search.
+        self.open = Counter()
+        self.open_comment = False
 
     def _open(self, tag, attrs):
         d = self.doc
@@ -121,17 +126,17 @@ class _Builder(HTMLParser):
             self._close(i)
         else:
             self.stack.append(i)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self._close(self._open(tag, attrs))
 
     def handle_endtag(self, tag):
-        stack = self.stack
-        tags = self.doc.tag
-        for k in range(len(stack) - 1, 0, -1):
-            if tags[stack[k]] == tag:
-                while len(stack) > k:
-                    self._close(stack.pop())
+        while self.open[tag]:
+            i = self.stack.pop()
+            self._close(i)
+            self.open[self.doc.tag[i]] -= 1
+            if self.doc.tag[i] == tag:
                 return
 
     def handle_data(self, data):
@@ -142,8 +147,15 @@ class _Builder(HTMLParser):
         # "<![...": a comment up to the next ">", as browsers read it.
         return self.parse_bogus_comment(i)
 
-    def finish(self) -> Document:
+    def parse_comment(self, i, report=1):
+        # Where one comment has no end, later ones have none either.
+        k = -1 if self.open_comment else super().parse_comment(i, report)
+        self.open_comment = k < 0
+        return k
+
+    def finish(self, rest: str) -> Document:
         self.close()
+        self.handle_data(unescape(rest))
         while len(self.stack) > 1:
             self._close(self.stack.pop())
         self._close(0)
@@ -151,10 +163,15 @@ class _Builder(HTMLParser):
 
 
 def parse_html(html: str) -> Document:
-    """Build the element tree of one page; bad markup is read as browsers read it."""
+    """Build the element tree of one page; bad markup is read as browsers read it.
+
+    Nothing after the last ``>`` can be a tag.  It is taken as text at once:
+    left to the parser, each ``<`` in it would be followed to the page's end.
+    """
+    end = html.rfind(">") + 1
     b = _Builder()
-    b.feed(html)
-    return b.finish()
+    b.feed(html[:end])
+    return b.finish(html[end:])
 
 
 # -- a CSS selector subset ---------------------------------------------------

@@ -14,8 +14,8 @@ exploded.
 
 Before the parse, a JVM-side prefilter drops pages that cannot hold the
 requested elements: a page can only contain ``div.quote`` if the word
-``quote`` appears in it, unless an attribute value is written with
-character references, which the prefilter lets through as well.
+``quote`` appears in it, unless a class or name is written with character
+references, which the prefilter lets through as well.
 """
 
 from __future__ import annotations
@@ -235,9 +235,9 @@ _EXTRACTORS = {
     "author": _author,
 }
 
-# An attribute value written with a character reference: the prefilter cannot
-# see its words, so such pages always go to the parser.
-_ENCODED_ATTR = r"""=\s*("[^"]*&|'[^']*&|[^\s>"']*&)"""
+# A class or name written with a character reference: the prefilter cannot see
+# its words, so such pages always go to the parser.
+_ENCODED_NAME = r"""(?i)(?:class|name)\s*=\s*("[^"]*&|'[^']*&|[^\s>"']*&)"""
 
 
 def _ship_package():
@@ -248,8 +248,8 @@ def _ship_package():
 
 
 def may_contain(html: Column, words: Iterable[str]) -> Column:
-    """JVM-side prefilter: the page mentions one of ``words`` (or hides
-    attribute values behind character references).
+    """JVM-side prefilter: the page mentions one of ``words`` (or hides a class
+    or name behind character references).
 
     Class names match case-sensitively, so they are plain substring tests.
     A word starting with ``<`` names a tag, which HTML spells in any case;
@@ -260,7 +260,7 @@ def may_contain(html: Column, words: Iterable[str]) -> Column:
     for w in words:
         c = html.rlike("(?i)" + re.escape(w)) if w.startswith("<") else html.contains(w)
         cond = c if cond is None else cond | c
-    return cond | html.rlike(_ENCODED_ATTR)
+    return cond | html.rlike(_ENCODED_NAME)
 
 
 def parse_pages(

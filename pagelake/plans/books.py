@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 from pagelake.functions.text import parse_price, parse_rating, stock_first_number, strip_text
 from pagelake.functions.urls import resolve_url
 from pagelake.operators import stats
-from pagelake.operators.extract import KIND_TYPES, may_contain, parse_pages
+from pagelake.operators.similarity import similar_texts
 from pagelake.plans.common import (
     card_columns,
     chain_pages,
     detail_columns,
     page_facts,
-    spread_for_parsing,
     starts_of_kind,
+    usable_fetches,
 )
 from pagelake.session import materialize, output_path
 from pagelake.sinks.files import write_csv
-from pagelake.sources.store import is_ok, read_crawl_pages, read_start_urls
+from pagelake.sources.store import read_start_urls
 
 PRICE_ALERT_THRESHOLD = 50.0
 
@@ -170,6 +170,38 @@ def price_alert_preview(spark: SparkSession, data_dir: str, threshold: float = P
     )
 
 
+def book_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books that several shops sell, with the range of their prices and the cheapest offer.
+
+    Each catalogue start is a shop, and offers are the same book when their
+    titles agree but for letter case and outer white space.  A shop counts
+    with its lowest price; of equal lowest prices the first in crawl order
+    is named.
+    """
+    title = F.lower(strip_text("title"))
+    offers = catalogue_books(spark, data_dir).select(
+        title.alias("title"), "start_id", F.struct("price", *BOOK_KEY, "detail_url").alias("offer")
+    ).filter((F.col("title") != "") & F.col("offer.price").isNotNull())
+    shops = offers.groupBy("title", "start_id").agg(F.min("offer").alias("offer"))
+    compared = shops.groupBy("title").agg(
+        F.count("*").alias("n_shops"),
+        F.min("offer").alias("best"),
+        F.max("offer.price").alias("max_price"),
+        F.avg("offer.price").alias("mean_price"),
+    )
+    return compared.filter("n_shops > 1").select(
+        "title", "n_shops", F.col("best.price").alias("min_price"), "max_price", "mean_price",
+        F.col("best.start_id").alias("cheapest_start_id"), F.col("best.detail_url").alias("cheapest_url"),
+    )
+
+
+def similar_books(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every book the ``k`` others whose descriptions are most alike, to recommend them."""
+    books = materialize(extract_book_details(spark, data_dir).filter("description != ''"), "described-books")
+    found = similar_texts(books.select(F.col("url").alias("id"), F.col("description").alias("text")), k)
+    return found.select(F.col("id").alias("url"), F.col("similar_id").alias("similar_url"), "similarity")
+
+
 # -- detail enrichment -------------------------------------------------------------
 
 
@@ -274,14 +306,10 @@ def _listing_starts(spark, data_dir):
     return read_start_urls(spark, data_dir).filter(F.col("kind") == "listing").select("url")
 
 
-def _pairs(spark, data_dir, facts=None):
-    """Positional pairs on the listing start pages, from ``facts`` when given."""
-    starts = _listing_starts(spark, data_dir)
-    if facts is None:
-        # rows come from h3 elements, so a page without one yields nothing
-        facts = page_facts(spark, data_dir, ["headings", "prices", "ratings"], words=["<h3"], urls=starts)
-    else:
-        facts = facts.join(starts.distinct(), "url", "left_semi")
+def _pairs(spark, data_dir):
+    """Positional pairs on the listing start pages."""
+    # rows come from h3 elements, so a page without one yields nothing
+    facts = page_facts(spark, data_dir, ["headings", "prices", "ratings"], words=["<h3"], urls=_listing_starts(spark, data_dir))
     return facts.filter("ok").select(
         F.col("url").alias("page_url"), "prices", "ratings", F.posexplode("headings").alias("pos", "h")
     ).select(
@@ -296,14 +324,9 @@ def _pairs(spark, data_dir, facts=None):
 
 def listing_details_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Listing pairs enriched from their detail pages, written as CSV."""
-    # one page pass for the listing pages and the detail pages they link to
-    words = ["<h3", *KIND_TYPES["detail"][1]]
-    facts = page_facts(spark, data_dir, ["headings", "prices", "ratings", "detail"], words=words)
-    pairs = materialize(_pairs(spark, data_dir, facts), "listing-pairs")
-    linked = pairs.select("url").filter(F.col("url").isNotNull())
-    pages = facts.filter("ok").join(linked, "url", "left_semi").select(
-        F.col("url").alias("_durl"), F.col("detail").alias("_d")
-    )
+    pairs = materialize(_pairs(spark, data_dir), "listing-pairs")
+    # Only the pages that the pairs link to are parsed.
+    pages = detail_facts(spark, data_dir, pairs, "url").filter("ok").select(F.col("url").alias("_durl"), F.col("detail").alias("_d"))
     j = pairs.join(pages, pairs["url"] == pages["_durl"], "left")
     main, sub, desc, stock, img = detail_columns(F.col("_durl"), F.col("_d"))
     found = F.col("_durl").isNotNull()
@@ -333,10 +356,7 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     URL's previous fetch.  All three windows are keyed by url first, so the
     plan shuffles the extracted cards once, on url.
     """
-    pages = read_crawl_pages(spark, data_dir).select("url", "fetched_at", "fetch_id", "status", "html")
-    src = spread_for_parsing(pages).filter(is_ok() & may_contain(F.col("html"), ["product_pod"]))
-    parsed = parse_pages(src, ["cards"], keep=("url", "fetched_at", "fetch_id"), prefilter=False, copies_of="fetch_id")
-    listings = parsed.filter(F.size("cards") > 0)
+    listings = usable_fetches(spark, data_dir, ["cards"]).filter(F.size("cards") > 0)
     by_url = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
     cards = (
         listings.withColumn("k", F.dense_rank().over(by_url))
@@ -414,10 +434,7 @@ def stock_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     compared with the previous one.  One row per change, with the kind of
     change: sold_out (to 0), restocked (from 0), or changed.
     """
-    pages = read_crawl_pages(spark, data_dir).select("url", "fetched_at", "fetch_id", "status", "html")
-    src = spread_for_parsing(pages).filter(is_ok() & may_contain(F.col("html"), ["instock availability"]))
-    parsed = parse_pages(src, ["detail"], keep=("url", "fetched_at", "fetch_id"), prefilter=False, copies_of="fetch_id")
-    stocked = parsed.select(
+    stocked = usable_fetches(spark, data_dir, ["detail"]).select(
         "url", "fetched_at", "fetch_id", stock_first_number(F.col("detail.stock_text")).alias("stock")
     ).filter(F.col("stock").isNotNull())
     by_url = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")

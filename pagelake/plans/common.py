@@ -22,10 +22,11 @@ from pagelake.functions.text import (
     stock_first_number,
     strip_text,
 )
-from pagelake.functions.urls import resolve_url
+from pagelake.functions.urls import drop_fragment, resolve_url
 from pagelake.operators.crawl import follow_chains
 from pagelake.operators.extract import KIND_TYPES, may_contain, parse_pages
 from pagelake.session import materialize
+from pagelake.sources.facts import facts_in_use, refresh_facts
 from pagelake.sources.store import is_ok, latest_pages, read_crawl_pages, read_start_urls
 
 
@@ -52,7 +53,16 @@ def page_facts(
     kinds' own words.  ``urls`` (a one-column ``url`` DataFrame) limits the
     result, and the pages parsed, to those URLs.  ``parse_tasks`` deals the
     pages out to so many tasks before the parse.
+
+    Where the session keeps lasting facts of this store (``use_facts``), they
+    are brought up to date and read instead, and no page is parsed twice.
     """
+    facts_dir = facts_in_use(spark, data_dir)
+    if facts_dir is not None:
+        known = refresh_facts(spark, data_dir, facts_dir)
+        if urls is not None:
+            known = known.join(urls.select("url").distinct(), "url", "left_semi")
+        return materialize(latest_pages(known, ("url", "ok", *dict.fromkeys(kinds))), "page-facts")
     pages = read_crawl_pages(spark, data_dir)
     if urls is not None:
         pages = pages.join(urls.select("url").distinct(), "url", "left_semi")
@@ -71,6 +81,19 @@ def page_facts(
     return materialize(facts, "page-facts")
 
 
+def usable_fetches(spark: SparkSession, data_dir: str, kinds: Sequence[str]) -> DataFrame:
+    """(url, fetch_id, fetched_at, <kinds>) for every usable fetch that may hold one of the kinds, not only a URL's latest.
+
+    A fetch stored several times may come back several times.
+    """
+    columns = ("url", "fetch_id", "fetched_at")
+    facts_dir = facts_in_use(spark, data_dir)
+    if facts_dir is not None:
+        return refresh_facts(spark, data_dir, facts_dir).filter("ok").select(*columns, *kinds)
+    pages = read_crawl_pages(spark, data_dir).select(*columns, "status", "html").filter(is_ok())
+    return parse_pages(pages, kinds, keep=columns, copies_of="fetch_id")
+
+
 def spread_for_parsing(df: DataFrame, parse_tasks: int | None = None) -> DataFrame:
     """The pages as they lie, or dealt out to ``parse_tasks`` tasks.
 
@@ -109,6 +132,12 @@ def crawl(facts: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def outgoing_links(facts: DataFrame) -> DataFrame:
+    """(url, link) for every link on a usable page, resolved and without its fragment."""
+    hrefs = facts.filter("ok").select("url", F.explode("links.href").alias("href"))
+    return hrefs.select("url", drop_fragment(resolve_url("url", "href")).alias("link"))
+
+
 def chain_pages(facts: DataFrame, starts: DataFrame, kind: str, chains: DataFrame | None = None) -> DataFrame:
     """Each chain page with one extracted kind: start columns, page_no, page_url, <kind>.
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pagelake.functions.text import strip_text
 from pagelake.functions.urls import drop_fragment, resolve_url
 from pagelake.operators.crawl import chain_health, follow_chains, reachable_urls
-from pagelake.plans.common import next_links, ok_urls, page_facts
-from pagelake.session import materialize, output_path
+from pagelake.operators.linkrank import link_rank
+from pagelake.plans.common import card_columns, job_columns, next_links, ok_urls, outgoing_links, page_facts, quote_columns, usable_fetches
+from pagelake.session import materialize, output_path, work_path
+from pagelake.sources.facts import refresh_facts
 from pagelake.sources.store import (
     distinct_fetches,
     is_ok,
@@ -102,6 +104,30 @@ def extract_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_facts_refresh(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
+    """Parse the fetches not yet in the facts folder, and summarise what every stored fetch holds.
+
+    ``facts_dir`` is a lasting folder for this store (see
+    ``pagelake.sources.facts``); without it all fetches are parsed into a new one.
+    """
+    facts = refresh_facts(spark, data_dir, facts_dir or work_path(spark, "facts"))
+
+    def found(kind: str) -> F.Column:
+        return F.coalesce(F.array_size(kind), F.lit(0)).cast("long")
+
+    return facts.select(
+        "fetch_id", "url", "status", "fetched_at", "ok",
+        resolve_url("url", "next_href").alias("next_url"),
+        found("links").alias("n_links"),
+        found("categories").alias("n_categories"),
+        found("cards").alias("n_books"),
+        found("jobs").alias("n_jobs"),
+        found("quotes").alias("n_quotes"),
+        F.col("detail.crumbs").isNotNull().alias("book_details"),
+        F.col("author").isNotNull().alias("author_details"),
+    )
+
+
 def _all_chains(spark, data_dir):
     facts = page_facts(spark, data_dir, ["next_href"])
     starts = read_start_urls(spark, data_dir)
@@ -133,13 +159,9 @@ def pagination_chain_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored URLs that no start URL reaches through links (orphaned, stale or renamed pages)."""
     facts = page_facts(spark, data_dir, ["links", "next_href"], words=None)
-    ok = facts.filter("ok")
-    links = ok.select("url", F.explode("links.href").alias("href")).select(
-        "url", drop_fragment(resolve_url(F.col("url"), F.col("href"))).alias("link")
-    )
-    chain_edges = ok.select("url", drop_fragment(resolve_url(F.col("url"), F.col("next_href"))).alias("next_url"))
+    chain_edges = facts.filter("ok").select("url", drop_fragment(resolve_url("url", "next_href")).alias("next_url"))
     reached = reachable_urls(
-        read_start_urls(spark, data_dir).select("url"), links, chain_edges, facts.select("url", "ok")
+        read_start_urls(spark, data_dir).select("url"), outgoing_links(facts), chain_edges, facts.select("url", "ok")
     )
     latest = latest_pages(
         read_crawl_pages(spark, data_dir).select("url", "status", "fetched_at", "fetch_id"),
@@ -150,6 +172,76 @@ def unreachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable pages ranked by the pages that link to them, each rank within 0.1 % of the exact one."""
+    facts = page_facts(spark, data_dir, ["links"], words=None)
+    return link_rank(ok_urls(facts), outgoing_links(facts))
+
+
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to fetch next: start URLs and links within a site that are absent or failed last time.
+
+    Counts the usable pages that link to each, and how often it has failed
+    since it was last fetched successfully.
+    """
+    links = outgoing_links(page_facts(spark, data_dir, ["links"], words=None))
+    internal = links.filter(F.col("link").contains("://") & (url_host("link") == url_host("url"))).distinct()
+    starts = read_start_urls(spark, data_dir).select("url", F.lit(True).alias("is_start"), F.lit(0).alias("n")).distinct()
+    wanted = starts.unionByName(internal.select(F.col("link").alias("url"), F.lit(False).alias("is_start"), F.lit(1).alias("n")))
+    wanted = wanted.groupBy("url").agg(F.max("is_start").alias("is_start"), F.sum("n").alias("n_pages"))
+
+    stored = read_crawl_pages(spark, data_dir).select("url", "fetch_id", "status", "fetched_at", is_ok().alias("ok")).distinct()
+    at = F.struct("fetched_at", "fetch_id")
+    known = stored.groupBy("url").agg(
+        F.max_by(F.struct("ok", "status", "fetched_at"), at).alias("last"), F.max(F.when(F.col("ok"), at)).alias("last_ok")
+    )
+    failing = known.filter("not last.ok")
+    since = stored.join(failing.select("url", "last_ok"), "url").filter(F.col("last_ok").isNull() | (at > F.col("last_ok")))
+    failures = since.groupBy("url").agg(F.count("*").alias("n_failures"))
+    return (
+        wanted.join(known, "url", "left").filter("last is null or not last.ok").join(failures, "url", "left").select(
+            "url", F.when(F.col("last").isNull(), "absent").otherwise("failed").alias("reason"), "is_start", "n_pages",
+            F.col("last.status").alias("last_status"), F.col("last.fetched_at").alias("last_fetched_at"),
+            F.coalesce("n_failures", F.lit(0)).alias("n_failures"),
+        )
+    )
+
+
+#: Record names, where they are found, and how their fields are read.
+HEALTH_RECORDS = {"book": ("cards", card_columns), "job": ("jobs", job_columns), "quote": ("quotes", quote_columns)}
+
+
+def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each site and day lack each field, so that changed markup is noticed.
+
+    Every usable fetch counts, once.  A field is missing when it is null,
+    white space or an empty list; fields that no record lacks are listed too.
+    """
+    kinds = [kind for kind, _ in HEALTH_RECORDS.values()]
+    fetches = materialize(usable_fetches(spark, data_dir, kinds).dropDuplicates(["fetch_id"]), "fetched-records")
+    out = None
+    for record, (kind, columns) in HEALTH_RECORDS.items():
+        found = fetches.select("url", url_host("url").alias("host"), utc_date("fetched_at").alias("fetch_date"), F.explode(kind).alias("r"))
+        rows = found.select("host", "fetch_date", *columns(F.col("url"), F.col("r")))
+        fields = [f for f in rows.schema.fields if f.name not in ("host", "fetch_date")]
+        missing = [F.struct(F.lit(f.name).alias("field"), F.count_if(_is_missing(f)).alias("n_missing")) for f in fields]
+        counted = rows.groupBy("host", "fetch_date").agg(F.count("*").alias("n_records"), F.array(*missing).alias("m"))
+        listed = counted.select("host", "fetch_date", F.lit(record).alias("record"), "n_records", F.inline("m")).select(
+            "host", "fetch_date", "record", "field", "n_records", "n_missing"
+        )
+        out = listed if out is None else out.unionByName(listed)
+    return out
+
+
+def _is_missing(field) -> F.Column:
+    value = F.col(field.name)
+    if field.dataType.typeName() == "array":
+        return value.isNull() | (F.array_size(value) == 0)
+    if field.dataType.typeName() == "string":
+        return value.isNull() | (strip_text(value) == "")
+    return value.isNull()
+
+
 SNAPSHOT_COLUMNS = ["url", "fetch_id", "status", "html", "fetched_at", "first_fetched_at", "n_fetches"]
 
 
@@ -189,7 +281,6 @@ def page_snapshot_upsert(spark: SparkSession, data_dir: str, table_dir: str | No
     The table (and its fetch ledger) are versioned parquet folders under
     ``table_dir``; a rerun with the same input writes an identical version.
     """
-    from pagelake.session import work_path
     from pagelake.sinks.tables import read_current, write_next
 
     root = table_dir or work_path(spark, "page-snapshot")

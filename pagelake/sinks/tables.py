@@ -17,6 +17,11 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, folder, _ = _fs(spark, path)
+    return fs.exists(folder)
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Newest complete version number under ``root``, or None for a new table."""
     fs, path, jvm = _fs(spark, root)
