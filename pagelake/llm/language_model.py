@@ -46,17 +46,16 @@ STRIP = 256
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes with an end after each text, their classes, and where each text begins."""
-    hashes, classes, counts = [], [], []
-    for _, chunk in text_chunks(texts):
-        b = TextBatch(chunk)
-        ends = b.first_word[1:]
-        ending = b.hasher.spans(np.maximum(b.starts, b.ends - 3), b.ends) % np.uint64(CLASSES)
-        hashes.append(np.insert(b.word_hashes(), ends, END))
-        classes.append(np.insert(ending.astype(np.int64), ends, 0))
-        counts.append(np.diff(b.first_word) + 1)
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(1, np.int64)
-    return np.concatenate(hashes), np.concatenate(classes), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+    b = TextBatch(texts)
+    ends = b.first_word[1:]
+    ending = b.hasher.spans(np.maximum(b.starts, b.ends - 3), b.ends) % np.uint64(CLASSES)
+    counts = np.diff(b.first_word) + 1
+    return np.insert(b.word_hashes(), ends, END), np.insert(ending.astype(np.int64), ends, 0), np.concatenate([[0], np.cumsum(counts)])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The texts a few megabytes at a time, which bounds what is laid out of them at once."""
+    return (chunk for rows in batches for _, chunk in text_chunks(utf8_list(rows["text"])))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -68,8 +67,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
             return pa.record_batch([word.view(np.int64), np.concatenate(classes)[at], n], ["word", "class", "count"])
 
         words, classes, size = [], [], 0
-        for rows in batches:
-            w, c, _ = tokens(utf8_list(rows["text"]))
+        for chunk in _chunks(batches):
+            w, c, _ = tokens(chunk)
             words.append(w)
             classes.append(c)
             size += len(w)
@@ -171,18 +170,19 @@ class HiddenMarkovModel:
     def expected_counts(self, symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Forward-backward over strips of a running text; ``begins`` marks the texts' first symbols.
 
-        Returns the expected starts, moves and emissions.
+        A strip that begins inside a text starts from how often each state is
+        visited in the long run.  Returns the expected starts of texts, moves
+        and emissions.
         """
         strips = -(-len(symbols) // STRIP)
         held = np.arange(strips * STRIP) < len(symbols)
         grid = lambda x, fill: np.concatenate([x, np.full(strips * STRIP - len(x), fill, x.dtype)]).reshape(strips, STRIP).T
         o, new, held = grid(symbols, 0), grid(begins, True), grid(held, False)
-        new = new.copy()
-        new[0] = True
+        in_long_run = np.linalg.matrix_power(self.move, 1 << 10)[0]
         chance = self.emit[o]
         ahead = np.empty_like(chance)
         for t in range(STRIP):
-            state = np.where(new[t][:, None], self.start, ahead[t - 1] @ self.move) * chance[t]
+            state = np.where(new[t][:, None], self.start, ahead[t - 1] @ self.move if t else in_long_run) * chance[t]
             ahead[t] = state / state.sum(axis=1, keepdims=True)
         moves = np.zeros((STATES, STATES))
         back = np.ones((strips, STATES))
@@ -229,8 +229,8 @@ def train(docs: DataFrame, words: Vocabulary, usual: np.ndarray) -> HiddenMarkov
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             words, model = shared.value
             sums = np.zeros((1 + STATES + words.symbols, STATES))
-            for rows in batches:
-                w, classes, first = tokens(utf8_list(rows["text"]))
+            for chunk in _chunks(batches):
+                w, classes, first = tokens(chunk)
                 symbols, begins = words.to_symbols(words.find(w), classes), np.zeros(len(w), bool)
                 begins[first[:-1]] = True
                 for i in range(0, len(w), STRIP * 1024):
@@ -264,8 +264,8 @@ def scored(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: HiddenM
         words, model = shared.value
         known_log = np.log10(words.counts + 0.5) if len(words.counts) else np.zeros(1)
         part, row = TaskContext.get().partitionId(), 0
-        for rows in batches:
-            w, classes, first = tokens(utf8_list(rows["text"]))
+        for rows, chunk in ((r.slice(at, len(c)), c) for r in batches for at, c in text_chunks(utf8_list(r["text"]))):
+            w, classes, first = tokens(chunk)
             rank = words.find(w)
             known, symbols = rank >= 0, words.to_symbols(rank, classes)
             per_text = lambda x: np.add.reduceat(x, first[:-1]) if len(w) else np.zeros(0)
