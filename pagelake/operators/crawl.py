@@ -12,9 +12,9 @@ page bodies never enter the loop.  Each round writes its tables under the
 shared checkpoint folder, which cuts the lineage and survives lost executors.
 
 ``reachable_urls`` answers the wider question "which stored pages can any
-link path reach from the start URLs?" with a breadth-first search whose
-frontier is first closed under next-link chains by the same doubling, so
-long paginated sections cost a few rounds instead of one round per page.
+link path reach from the start URLs?" with a breadth-first search that also
+follows the doubled next links, so long paginated sections cost a few rounds
+instead of one round per page.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.session import materialize, materialize_observed
+from pagelake.session import GrowingTable, materialize, materialize_observed
 
 
 def chain_jumps(edges: DataFrame, ok_urls: DataFrame) -> DataFrame:
@@ -136,48 +136,26 @@ def reachable_urls(
     pages, a subset of ``links`` used only as a shortcut.  ``states``:
     (url, ok) for every stored URL.  A page is expanded only when usable.
 
-    Breadth-first search, one hop per round; before each hop the frontier is
-    closed under next-link chains by doubling, so a paginated section of L
-    pages costs about log2(L) small rounds rather than L hops.  Only links to
-    stored pages are kept, once, before the search; every round is one job
-    that writes its table and counts its new rows while writing.
+    Breadth-first search: every round follows the links of the pages reached
+    in the round before.  Shortcuts along next links, twice as long each
+    round, join the links, so a paginated section of L pages takes about
+    log2(L) rounds.  Only links to stored pages are kept, once, before the
+    search, and a round writes nothing but the pages and shortcuts it adds.
     """
     spark = states.sparkSession
     stored = states.select("url")
-    ok = states.filter("ok").select("url")
     # Distinct first: a distinct after the join would keep all links to one busy page in one task.
     links = materialize(
         links.select("url", "link").distinct().join(stored.withColumnRenamed("url", "link"), "link", "left_semi").select("url", "link"),
         "reach-links",
     )
-    levels = [materialize(chain_jumps(chain_edges, ok), "reach-jumps")]
-
-    def level(k: int) -> DataFrame:
-        while len(levels) <= k:
-            levels.append(materialize(_square(levels[-1]), "reach-jumps"))
-        return levels[k]
-
-    reached = materialize(seeds.select("url").distinct().join(stored, "url", "left_semi"), "reach-set")
-    frontier = reached
-    while True:
-        # 1. close the frontier under next-link chains, by doubling
-        closed, m = materialize_observed(frontier.join(ok, "url", "left_semi"), "reach-closure", n=F.count(F.lit(1)))
-        k = 0
-        while m["n"] > 0:
-            jumped = closed.join(level(k), "url").select(F.col("next_url").alias("url"))
-            fresh = jumped.join(reached, "url", "left_anti").join(closed, "url", "left_anti").distinct()
-            grown, m = materialize_observed(
-                closed.select("url", F.lit(False).alias("fresh")).unionByName(fresh.select("url", F.lit(True).alias("fresh"))),
-                "reach-closure",
-                n=F.count_if(F.col("fresh")),
-            )
-            closed = grown.select("url")
-            k += 1
-        # 2. everything closed is reached; one hop along every link of it
-        newly = closed.join(reached, "url", "left_anti")
-        reached = materialize(reached.unionByName(newly), "reach-set")
-        hop = closed.join(links, "url").select(F.col("link").alias("url")).distinct()
-        frontier, m = materialize_observed(hop.join(reached, "url", "left_anti"), "reach-frontier", n=F.count(F.lit(1)))
-        if m["n"] == 0:
-            return reached
-        reached = materialize(reached.unionByName(frontier), "reach-set")
+    shortcuts, reached = GrowingTable(spark, "reach-shortcuts"), GrowingTable(spark, "reach-set")
+    jumps, n_jumps = shortcuts.add(chain_jumps(chain_edges, states.filter("ok").select("url")))
+    newest, n = reached.add(seeds.select("url").distinct().join(stored, "url", "left_semi"))
+    while n:
+        steps = links.unionByName(shortcuts.read().select("url", F.col("next_url").alias("link")))
+        found = newest.join(steps, "url").select(F.col("link").alias("url")).distinct()
+        newest, n = reached.add(found.join(reached.read(), "url", "left_anti"))
+        if n and n_jumps:
+            jumps, n_jumps = shortcuts.add(_square(jumps))
+    return reached.read()

@@ -14,6 +14,7 @@ from pagelake.operators.crawl import chain_health, follow_chains, reachable_urls
 from pagelake.operators.linkrank import link_rank
 from pagelake.plans.common import card_columns, job_columns, next_links, ok_urls, outgoing_links, page_facts, quote_columns, usable_fetches
 from pagelake.session import materialize, output_path, work_path
+from pagelake.sinks.tables import KeyedTable
 from pagelake.sources.facts import refresh_facts
 from pagelake.sources.store import (
     distinct_fetches,
@@ -275,20 +276,23 @@ def merge_snapshot(snapshot: DataFrame | None, ledger: DataFrame | None, fetches
     return snap, ledger
 
 
-def page_snapshot_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def page_snapshot_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None, buckets: int = 64) -> DataFrame:
     """Merge the stored fetches into a persistent current-page table keyed by url.
 
-    The table (and its fetch ledger) are versioned parquet folders under
-    ``table_dir``; a rerun with the same input writes an identical version.
+    The table and its fetch ledger lie under ``table_dir``, dealt into buckets
+    by url; a merge rewrites only the buckets that its fetches fall into.  The
+    ledger goes first: should the run stop between the two, the next merge of
+    the same fetches completes it.
     """
-    from pagelake.sinks.tables import read_current, write_next
-
     root = table_dir or work_path(spark, "page-snapshot")
-    snap, ledger = read_current(spark, f"{root}/pages"), read_current(spark, f"{root}/ledger")
-    new_snap, new_ledger = merge_snapshot(snap, ledger, read_crawl_pages(spark, data_dir))
-    write_next(new_ledger, f"{root}/ledger")
-    write_next(new_snap, f"{root}/pages")
-    return read_current(spark, f"{root}/pages").select(*SNAPSHOT_COLUMNS)
+    pages, ledger = (KeyedTable(spark, f"{root}/{name}", "url", buckets) for name in ("pages", "ledger"))
+    fetches = read_crawl_pages(spark, data_dir)
+    touched = ledger.merge(
+        fetches.select("url", "fetch_id").distinct(), lambda old, new: new if old is None else old.select(*new.columns).unionByName(new).distinct()
+    )
+    pages.merge(fetches, lambda old, new: merge_snapshot(old, ledger.read(touched), new)[0])
+    current = pages.read()
+    return merge_snapshot(None, None, fetches)[0] if current is None else current.select(*SNAPSHOT_COLUMNS)
 
 
 def extract_records_generic(

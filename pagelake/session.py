@@ -101,6 +101,26 @@ def materialize_observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame
     return df.sparkSession.read.parquet(path), obs.get
 
 
+class GrowingTable:
+    """A table that only grows: each addition is written once, to files of its own."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._root, self._parts = spark, work_path(spark, name), []
+
+    def add(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """Write more rows; returns them as written, and their number."""
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
+
+        obs, part = Observation(), f"{self._root}/part-{len(self._parts)}"
+        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(part)
+        self._parts.append(part)
+        return self._spark.read.parquet(part), obs.get["n"]
+
+    def read(self) -> DataFrame:
+        return self._spark.read.parquet(*self._parts)
+
+
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Where a job writes a named export: under ``out_dir`` if given, else the work root."""
     if out_dir:

@@ -9,7 +9,8 @@ import os
 import xml.etree.ElementTree as ET
 
 from conftest import data_dir
-from pagelake.plans import quotes
+from helpers import rows_of
+from pagelake.plans import pages, quotes
 from pagelake.sinks.files import write_csv, write_json
 
 
@@ -75,3 +76,20 @@ def test_gexf_document_holds_the_whole_graph(spark, out_dir):
     assert sorted(edges) == sorted((r["src"], r["dst"]) for r in quotes.graph_edges(spark, d).collect())
     ids = [e.get("id") for e in g.find("x:edges", ns).findall("x:edge", ns)]
     assert len(ids) == len(set(ids))
+
+
+def test_small_merges_leave_other_buckets_alone(spark, tmp_path):
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "pages").glob("data-*/**/*.parquet")}
+
+    store, table = str(tmp_path / "store"), str(tmp_path)
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/crawl_pages.parquet")
+    one = rows.orderBy("fetched_at", "fetch_id").tail(1)[0].url
+    rows.filter(rows.url != one).write.parquet(f"{store}/crawl_pages.parquet")
+    pages.page_snapshot_upsert(spark, store, table)
+    before = files()
+    rows.filter(rows.url == one).write.parquet(f"{store}2/crawl_pages.parquet")
+    out = pages.page_snapshot_upsert(spark, f"{store}2", table)
+    after = files()
+    assert before.items() <= after.items() and len(after) == len(before) + 1
+    assert rows_of(out) == rows_of(pages.page_snapshot_upsert(spark, data_dir("sf0.001")))
