@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.llm.circulant import Banding, CirculantMinHash
@@ -145,11 +145,11 @@ def _remaining_links(members: DataFrame, labels: DataFrame, grams: DataFrame, pe
         "key", "node", F.coalesce("component", "node").alias("component")
     ).join(grams.select("node", F.size("grams").alias("n")), "node")
     mixed = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("total"),
-        F.sum(F.xxhash64("node") % (1 << 40)).alias("who"), F.count(F.lit(1)).alias("many"),
-    ).filter("low != high")
-    # Many keys hold the very same nodes; one of them is enough.
-    mixed = mixed.groupBy("who", "many").agg(F.min("key").alias("key"), F.first("total").alias("total"))
+        F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("total"), *_names_of_set("node")
+    ).filter("low != high and many > 2")
+    # Two nodes were compared as a key's least node and the other one.  Many
+    # keys hold the very same nodes; one of them is enough.
+    mixed = mixed.groupBy("many", "one", "two").agg(F.min("key").alias("key"), F.first("total").alias("total"))
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     dealt = placed.join(mixed.select("key", blocks.alias("blocks")), "key").withColumn(
         "mine", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -165,6 +165,12 @@ def _remaining_links(members: DataFrame, labels: DataFrame, grams: DataFrame, pe
     return tasks.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long")
 
 
+def _names_of_set(node: str) -> list[Column]:
+    """Aggregates that tell sets of nodes apart: their size and two sums of unrelated 64-bit hashes."""
+    sums = [F.sum(F.xxhash64(node, F.lit(i)).cast("decimal(20,0)")).alias(name) for i, name in enumerate(("one", "two"))]
+    return [F.count(F.lit(1)).alias("many"), *sums]
+
+
 def joining_links(
     nodes: np.ndarray, components: np.ndarray, sets: list[np.ndarray], percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
