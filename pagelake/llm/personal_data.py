@@ -67,7 +67,8 @@ class Kind:
 
     ``pattern`` is the plain pattern rewritten so that the matcher never backs
     up over a run of characters twice: possessive repeats, and a start only
-    where a run begins or the last match ended.  It finds the same spans.
+    where a run begins or the last match ended.  Runs too short for the check
+    are left out where a text may hold many.  It finds the same spans.
     ``needs`` is a literal without which a text cannot hold a match.
     """
 
@@ -86,7 +87,7 @@ KINDS = (
         lambda v: F.lit(True), 0.7, "mail|contact|write|correo|courriel", "@",
     ),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _parts_at_most_255, 0.5, "ip|host|server|login|address"),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", lambda v: _digit_count(v, 14, 19) & luhn(v), 0.6, "card|visa|credit|pay|carte|tarjeta|karte"),
+    Kind("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,}+", lambda v: _digit_count(v, 14, 19) & luhn(v), 0.6, "card|visa|credit|pay|carte|tarjeta|karte"),
     Kind(
         "phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: _digit_count(v, 10, 15), 0.5,
         "phone|call|tel|fax|mobil|cell", "+",
