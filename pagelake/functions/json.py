@@ -55,7 +55,11 @@ def _json(value: object) -> str:
     return json.dumps(value, ensure_ascii=False)
 
 
-def record_reader(key: str, fields: Sequence[str]) -> tuple[str, Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]]:
+#: Turns record batches of a task into others, as ``mapInArrow`` takes it.
+BatchReader = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def record_reader(key: str, fields: Sequence[str]) -> tuple[str, BatchReader]:
     """A schema and a ``mapInArrow`` function for responses (response_id, body).
 
     Adds parse_ok (the body is valid JSON), has_key (it is an object with
@@ -64,6 +68,22 @@ def record_reader(key: str, fields: Sequence[str]) -> tuple[str, Callable[[Itera
     object), ``string_title`` (its title where that is a string) and the text
     of each of ``fields``.
     """
+    schema, read_all = record_list_reader([key], fields)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in read_all(batches):
+            # Every list of lists holds the one key's.
+            yield pa.record_batch([*rows.columns[:4], rows["lists"].flatten()], [*rows.schema.names[:4], "records"])
+
+    return schema.replace("lists array<array<", "records array<").removesuffix(">"), read
+
+
+def record_list_reader(keys: Sequence[str], fields: Sequence[str]) -> tuple[str, BatchReader]:
+    """As ``record_reader``, for several keys at once.
+
+    has_key tells whether the body has any of them, and lists holds what
+    records would be for each key, in their order.
+    """
     columns = ["names", "string_title", *fields]
     record = pa.struct([("names", pa.list_(pa.string())), *((c, pa.string()) for c in columns[1:])])
 
@@ -76,17 +96,17 @@ def record_reader(key: str, fields: Sequence[str]) -> tuple[str, Callable[[Itera
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            ok, has_key, records = [], [], []
+            ok, has_key, lists = [], [], []
             for valid, value in map(parse, rows["body"].to_pylist()):
-                held = isinstance(value, dict) and key in value
-                array = value[key] if held else None
+                held = value if isinstance(value, dict) else {}
+                arrays = [held.get(k) for k in keys]
                 ok.append(valid)
-                has_key.append(held)
-                records.append([element(e) for e in array] if isinstance(array, list) else None)
+                has_key.append(any(k in held for k in keys))
+                lists.append([[element(e) for e in a] if isinstance(a, list) else None for a in arrays])
             yield pa.record_batch(
-                [rows["response_id"], rows["body"], pa.array(ok, pa.bool_()), pa.array(has_key, pa.bool_()), pa.array(records, pa.list_(record))],
-                ["response_id", "body", "parse_ok", "has_key", "records"],
+                [rows["response_id"], rows["body"], pa.array(ok, pa.bool_()), pa.array(has_key, pa.bool_()), pa.array(lists, pa.list_(pa.list_(record)))],
+                ["response_id", "body", "parse_ok", "has_key", "lists"],
             )
 
     texts = ", ".join(f"`{c}`: string" for c in columns[1:])
-    return f"response_id long, body string, parse_ok boolean, has_key boolean, records array<struct<names: array<string>, {texts}>>", read
+    return f"response_id long, body string, parse_ok boolean, has_key boolean, lists array<array<struct<names: array<string>, {texts}>>>", read

@@ -7,10 +7,12 @@ parsed once, strictly, by ``functions.json``; what follows is native.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagelake.functions.json import record_reader
+from pagelake.functions.json import record_list_reader, record_reader
 from pagelake.plans.jobs import first_per_key
 from pagelake.session import materialize, output_path
 from pagelake.sinks.files import write_csv, write_json
@@ -49,10 +51,11 @@ def api_response_routing(spark: SparkSession, data_dir: str, out_dir: str | None
 def records(parsed: DataFrame) -> DataFrame:
     """One row per element of each parsed response's record array, with typed fields."""
     exploded = parsed.select("response_id", F.posexplode("records").alias("pos", "e"))
-    typed = [
-        (F.col("e")[f].try_cast(_FIELD_TYPES[f]) if f in _FIELD_TYPES else F.col("e")[f]).alias(f) for f in RECORD_FIELDS
-    ]
-    return exploded.select("response_id", F.col("pos").cast("int"), *typed)
+    return exploded.select("response_id", F.col("pos").cast("int"), *_typed_fields(F.col("e")))
+
+
+def _typed_fields(record: Column) -> list[Column]:
+    return [(record[f].try_cast(_FIELD_TYPES[f]) if f in _FIELD_TYPES else record[f]).alias(f) for f in RECORD_FIELDS]
 
 
 def api_records_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, key: str = RECORDS_KEY) -> DataFrame:
@@ -66,6 +69,59 @@ def api_records_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table
 
 
+def search_records_by_key(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("apps", "shopping_results"), out_dir: str | None = None
+) -> DataFrame:
+    """One record table from every result list that stands under one of ``keys``; CSV and JSON Lines.
+
+    Each body is parsed once for all keys.  A response without any of them,
+    or whose body isn't a JSON object, is written aside for inspection.
+    """
+    keys = list(dict.fromkeys(keys))
+    schema, read = record_list_reader(keys, RECORD_FIELDS)
+    parsed = materialize(distinct_responses(spark, data_dir).select("response_id", "body").mapInArrow(read, schema), "search-parsed")
+    lists = parsed.select("response_id", F.posexplode("lists").alias("k", "records"))
+    elements = lists.select("response_id", F.array(*map(F.lit, keys))[F.col("k")].alias("record_key"), F.posexplode("records").alias("pos", "e"))
+    table = materialize(elements.select("response_id", "record_key", F.col("pos").cast("int"), *_typed_fields(F.col("e"))), "search-records")
+    write_csv(table, output_path(spark, "search_records_csv", out_dir))
+    write_json(table, output_path(spark, "search_records_json", out_dir))
+    write_json(parsed.filter(~F.col("has_key")).select("response_id", "body"), output_path(spark, "search_quarantine", out_dir))
+    return table
+
+
+def search_rank_changes(spark: SparkSession, data_dir: str, key: str = RECORDS_KEY) -> DataFrame:
+    """Apps that entered, left or moved between successive result lists of one search text.
+
+    An app is an exact title, placed where the list first names it.  Each
+    placing is sent to its own list as the new one and to the next list as
+    the old one; one aggregate then sets the two side by side, so neither a
+    popular search nor a long list gathers in one task.
+    """
+    responses = distinct_responses(spark, data_dir)
+    lists = materialize(parsed_responses(responses, key).filter(F.col("records").isNotNull()).select("response_id", "records.string_title"), "search-lists")
+    by_query = Window.partitionBy("query").orderBy("fetched_at", "response_id")
+    order = responses.join(lists.select("response_id"), "response_id").select(
+        "query", "response_id", "fetched_at",
+        F.lag("response_id").over(by_query).alias("previous_response_id"),
+        F.lead("response_id").over(by_query).alias("next_response_id"),
+    )
+    order = materialize(order, "search-order")
+    places = lists.select("response_id", F.posexplode("string_title").alias("pos", "title")).filter(F.col("title").isNotNull()).groupBy(
+        "response_id", "title"
+    ).agg(F.min("pos").alias("pos"))
+    missing = F.lit(None).cast("int")
+    placed = places.join(order.select("response_id", "next_response_id"), "response_id")
+    both = placed.select("response_id", "title", missing.alias("old"), F.col("pos").alias("new")).union(
+        placed.filter(F.col("next_response_id").isNotNull()).select("next_response_id", "title", "pos", missing)
+    )
+    moved = both.groupBy("response_id", "title").agg(F.max("old").alias("old_pos"), F.max("new").alias("new_pos")).filter(
+        ~F.col("old_pos").eqNullSafe(F.col("new_pos"))
+    )
+    return moved.join(order.filter(F.col("previous_response_id").isNotNull()), "response_id").select(
+        "query", "response_id", "previous_response_id", "fetched_at", "title", "old_pos", "new_pos"
+    )
+
+
 def dedup_api_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first stored record per exact title (null titles form one group)."""
     recs = records(parsed_responses(distinct_responses(spark, data_dir)))

@@ -6,6 +6,8 @@ Every public function here is a query: it takes ``(spark, data_dir)`` where
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ from pagelake.plans.common import (
 )
 from pagelake.session import materialize, output_path
 from pagelake.sinks.files import write_csv
-from pagelake.sources.store import read_start_urls
+from pagelake.sources.store import read_start_urls, url_host
 
 PRICE_ALERT_THRESHOLD = 50.0
+#: Logarithmic width of the steps in which times between two prices are summed up.
+RATE_TIME_STEP = 2e-4
 
 
 # -- extraction over every stored listing page ---------------------------------
@@ -346,8 +350,8 @@ def listing_details_export(spark: SparkSession, data_dir: str, out_dir: str | No
 # -- price changes between successive fetches -------------------------------------------
 
 
-def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book price changes between successive successful fetches of the same listing page.
+def compared_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's price in successive successful fetches of the same listing page, where both have one.
 
     Every usable fetch holding a product card is parsed where it is scanned
     (not only the latest one per URL).  Fetches of one URL are numbered by
@@ -381,13 +385,14 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lag("k").over(prev).alias("prev_k"),
         F.lag("fetch_id").over(prev).alias("old_fetch_id"),
         F.lag("price").over(prev).alias("old_price"),
+        F.lag("fetched_at").over(prev).alias("old_fetched_at"),
     )
-    changed = paired.filter(
-        (F.col("prev_k") == F.col("k") - 1)
-        & F.col("price").isNotNull()
-        & F.col("old_price").isNotNull()
-        & (F.col("price") != F.col("old_price"))
-    )
+    return paired.filter((F.col("prev_k") == F.col("k") - 1) & F.col("price").isNotNull() & F.col("old_price").isNotNull())
+
+
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book price changes between successive successful fetches of the same listing page."""
+    changed = compared_prices(spark, data_dir).filter(F.col("price") != F.col("old_price"))
     return changed.select(
         "url",
         "detail_url",
@@ -400,6 +405,49 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each host's book prices change a day, to plan its next fetches.
+
+    A price that changes at rate r differs after t days with probability
+    1 - exp(-r * t); r is the value that makes the host's comparisons most
+    likely.  It is 0 where no price differs and null where all do.  Times
+    enter as their means in steps of 0.02 %, so a host has a bounded number
+    of them however many pages it has, and r is exact to 0.04 %.
+    """
+    days = (F.unix_micros("fetched_at") - F.unix_micros("old_fetched_at")) / F.lit(86400e6)
+    compared = compared_prices(spark, data_dir).select(
+        url_host("url").alias("host"), (F.col("price") != F.col("old_price")).alias("changed"), days.alias("days")
+    ).filter("days > 0")
+    step = F.when(F.col("changed"), F.floor(F.log("days") / RATE_TIME_STEP))
+    times = compared.groupBy("host", "changed", step.alias("step")).agg(F.count(F.lit(1)).alias("n"), F.sum("days").alias("days"))
+    return times.groupBy("host").applyInPandas(
+        _change_rate, "host string, n_comparisons long, n_changed long, changes_per_day double"
+    )
+
+
+def _change_rate(times: pd.DataFrame) -> pd.DataFrame:
+    """The likeliest rate of one host, from numbers and total days of its changed and unchanged comparisons."""
+    changed = times[times["changed"]]
+    n, days = changed["n"].to_numpy(), (changed["days"] / changed["n"]).to_numpy()
+    steady = times.loc[~times["changed"], "days"].sum()
+    if not len(n):
+        rate = 0.0
+    elif not steady:
+        rate = None
+    else:
+        # At the likeliest rate the sum of t / (exp(r * t) - 1) over changed prices equals the
+        # unchanged ones' days.  Each term is below 1 / r, which bounds r from above.
+        low, high = 0.0, n.sum() / steady
+        while high - low > 1e-6 * high:
+            rate = (low + high) / 2
+            waited = (n * days / np.expm1(np.minimum(rate * days, 700))).sum()
+            low, high = (rate, high) if waited > steady else (low, rate)
+        rate = high
+    return pd.DataFrame(
+        {"host": [times["host"].iloc[0]], "n_comparisons": [times["n"].sum()], "n_changed": [n.sum()], "changes_per_day": pd.array([rate], "Float64")}
+    )
+
+
 def category_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price changes per book category: how many, on how many books, up or down, and by how much.
 

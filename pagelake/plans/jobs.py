@@ -7,6 +7,8 @@ raw cards, dedup after cleaning, and user filters last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,8 +104,32 @@ def job_postings_clean(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out
 
 
-def jobs_by(postings_df: DataFrame, key: str) -> DataFrame:
-    return postings_df.groupBy(key).agg(F.count("*").alias("n_jobs"))
+def job_postings_by_keyword(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = ("python", "java", "machine learning"), out_dir: str | None = None
+) -> DataFrame:
+    """The cleaned, deduplicated postings of several searches, from one crawl of the boards.
+
+    A card stands under every keyword it mentions, and repeated postings are
+    dropped within each keyword, so no search depends on the others.  Written
+    as CSV under a run stamp, with counts per keyword.
+    """
+    cards = crawled_cards(spark, data_dir)
+    # An array of no keywords would lack a type.
+    mentioned = F.array(F.lit(None).cast("string"), *[F.when(keyword_match(k, "title", "description"), F.lit(k)) for k in dict.fromkeys(keywords)])
+    hits = cards.withColumn("keyword", F.explode(F.array_compact(mentioned)))
+    found = first_per_key(clean_cards(materialize(hits, "keyword-matches")), ["keyword", *POSTING_KEY], ORDER)
+    out = materialize(found, "keyword-postings").select(
+        "keyword", *ORDER, "title", "company", "location", "date_posted", "apply_url", "description", "contract_type"
+    )
+    stamp = run_stamp()
+    write_snapshot(out, output_path(spark, "jobs_by_keyword", out_dir), stamp)
+    write_csv(jobs_by(out, "keyword", "location"), output_path(spark, f"keyword_jobs_by_location_{stamp}", out_dir))
+    write_csv(jobs_by(out, "keyword", "contract_type"), output_path(spark, f"keyword_jobs_by_contract_{stamp}", out_dir))
+    return out
+
+
+def jobs_by(postings_df: DataFrame, *key: str) -> DataFrame:
+    return postings_df.groupBy(*key).agg(F.count("*").alias("n_jobs"))
 
 
 def jobs_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

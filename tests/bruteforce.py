@@ -366,12 +366,12 @@ def category_ranking(s: Store):
     return out
 
 
-def job_postings_clean(s: Store):
+def job_postings_clean(s: Store, keyword: str = "python"):
     seen = {}
     for sid, start in s.starts_of("job_board"):
         for n, url in s.chain(start)[0]:
             for pos, j in enumerate(s.jobs(url)):
-                if "python" not in (j["title"] + " " + j["description"]).lower():
+                if not any(keyword in j[part].lower() for part in ("title", "description")):
                     continue
                 key = (j["title"], j["company"], j["location"])
                 if key in seen:
@@ -512,7 +512,7 @@ def unreachable_pages(s: Store):
             for u, r in s.latest.items() if u not in reached]
 
 
-def price_change_events(data_dir: str):
+def compared_prices(data_dir: str):
     p = pd.read_parquet(f"{data_dir}/crawl_pages.parquet").drop_duplicates("fetch_id")
     p = p[(p.status == 200) & p.html.notna()].sort_values(["fetched_at", "fetch_id"])
     by_url = defaultdict(list)
@@ -531,12 +531,35 @@ def price_change_events(data_dir: str):
             by_url[r.url].append((r.fetch_id, r.fetched_at, cards))
     out = []
     for url, fetches in by_url.items():
-        for (old_id, _, old), (new_id, at, new) in zip(fetches, fetches[1:]):
+        for (old_id, before, old), (new_id, at, new) in zip(fetches, fetches[1:]):
             for u, (title, p_new) in new.items():
                 if u in old:
                     p_old = old[u][1]
-                    if p_old is not None and p_new is not None and p_old != p_new:
-                        out.append((url, u, title, old_id, new_id, p_old, p_new, at))
+                    if p_old is not None and p_new is not None:
+                        out.append((url, u, title, old_id, new_id, p_old, p_new, at, before))
+    return out
+
+
+def price_change_events(data_dir: str):
+    return [r[:-1] for r in compared_prices(data_dir) if r[5] != r[6]]
+
+
+def price_change_rates(data_dir: str):
+    """Each host's comparisons, changes, and likeliest rate by bisection on all single times."""
+    hosts = defaultdict(list)
+    for url, *_, old, new, at, before in compared_prices(data_dir):
+        days = (at - before).total_seconds() / 86400
+        if days > 0:
+            hosts[host(url)].append((days, old != new))
+    out = {}
+    for name, seen in hosts.items():
+        changed, steady = [t for t, c in seen if c], sum(t for t, c in seen if not c)
+        low, high = 0.0, 1e6
+        for _ in range(200):
+            r = (low + high) / 2
+            more = sum(t / math.expm1(min(r * t, 700)) for t in changed if r) > steady
+            low, high = (r, high) if more else (low, r)
+        out[name] = len(seen), len(changed), 0.0 if not changed else high if steady else None
     return out
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 
@@ -347,3 +348,33 @@ def test_job_posting_lifetimes(spark, store):
             acc[key] = (min(lo, r.fetched_at), max(hi, r.fetched_at), ids | {r.fetch_id})
     want = [(*k, lo, hi, len(ids), int((hi - lo).total_seconds() // 86400)) for k, (lo, hi, ids) in acc.items()]
     same(jobs.job_posting_lifetimes(spark, data_dir(scale)), want)
+
+
+def test_postings_of_several_keywords(spark, store, out_dir):
+    scale, s = store
+    keywords = ["machine learning", "python", "java", "python", "a.b"]
+    want = [(k, *row) for k in dict.fromkeys(keywords) for row in bf.job_postings_clean(s, k)]
+    same(jobs.job_postings_by_keyword(spark, data_dir(scale), keywords, out_dir), want)
+    assert jobs.job_postings_by_keyword(spark, data_dir(scale), [], f"{out_dir}-none").count() == 0
+
+
+def test_price_change_rates(spark, store):
+    scale, _ = store
+    got = {r["host"]: tuple(r)[1:] for r in books.price_change_rates(spark, data_dir(scale)).collect()}
+    want = bf.price_change_rates(data_dir(scale))
+    assert got.keys() == want.keys() and {h: r[:2] for h, r in got.items()} == {h: r[:2] for h, r in want.items()}
+    for host, (*_, rate) in want.items():
+        assert got[host][2] == (None if rate is None else pytest.approx(rate, rel=1e-3))
+
+
+def test_price_change_rates_of_made_up_times():
+    """Of many equal waits a known share changed, which fixes the rate."""
+    import pandas as pd
+
+    def rate(changed, steady, days):
+        rows = [("h", c, n, n * days) for c, n in ((True, changed), (False, steady)) if n]
+        return books._change_rate(pd.DataFrame(rows, columns=["host", "changed", "n", "days"]))["changes_per_day"][0]
+
+    assert rate(30, 10, 2.0) == pytest.approx(-math.log(0.25) / 2, rel=1e-4)
+    assert rate(30, 10, 4.0) == pytest.approx(rate(30, 10, 2.0) / 2, rel=1e-4)
+    assert rate(0, 10, 2.0) == 0 and pd.isna(rate(10, 0, 2.0))
