@@ -5,10 +5,12 @@ decomposition of the whole corpus' passages gives a small latent space:
 every task multiplies its passages with random directions and back, Spark
 sums the products, and their orthonormal basis spans the strongest word
 associations.  Document passages close to a benchmark passage in that space
-are candidates, and so is every place of a word that a leak can't do without,
-so short and reworded copies don't depend on how close they come.  A candidate
-counts as a leak when its words hold most of the benchmark text in order, or a
-good part of it together with its last words, the place of the answer.
+are candidates, and so is every place of a word that a copy can't do without,
+so short copies don't depend on how close they come.  A candidate counts as a
+leak when its words hold most of the benchmark text in order, or a good part
+of it together with its last words, the place of the answer.  A paraphrase may
+lack every rare word: only its place in the latent space finds it, and about
+half of the words in order, with most of the answer, confirm it.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ RARITY = 3
 STEP_WORDS = 8
 PASSAGE_STEPS = 3
 PASSAGE_WORDS = PASSAGE_STEPS * STEP_WORDS
+#: Passages of documents times passages of benchmark texts that are compared at once.
+COMPARED_AT_ONCE = 1 << 24
 #: Benchmark texts searched for in one pass over the documents.
 ITEMS_AT_ONCE = 10_000
 
@@ -50,6 +54,10 @@ class Rules:
     #: A smaller share is enough where the last ``answer_words`` words are there too.
     possible: float = 0.6
     answer_words: int = 5
+    #: Still fewer words make a paraphrase where the passages are close in the
+    #: latent space and this share of the last words is there in order.
+    reworded: float = 0.5
+    reworded_answer: float = 0.6
 
 
 def _features(hashes: np.ndarray) -> np.ndarray:
@@ -224,8 +232,9 @@ class LeakFinder:
             found = [(owner, item, (at_word - place) // STEP_WORDS, cosine)]
             for steps, sought in self.sought:
                 vectors, wanted = _passages(text, sums, steps), self.vectors[sought].T
-                for i in range(0, len(vectors) if len(sought) else 0, 8192):
-                    near = (vectors[i : i + 8192] @ wanted).ravel()
+                block = max(COMPARED_AT_ONCE // max(len(sought), 1), 1)
+                for i in range(0, len(vectors) if len(sought) else 0, block):
+                    near = (vectors[i : i + block] @ wanted).ravel()
                     pairs = np.flatnonzero(near >= self.rules.cosine)
                     p, q = np.divmod(pairs, len(sought))
                     q = sought[q]
@@ -248,21 +257,27 @@ class LeakFinder:
                     # A text shorter than a passage may stand anywhere in it.
                     length = max(len(self.words[item]), PASSAGE_WORDS)
                     end = min((place + 2) * STEP_WORDS + length + slack, batch.first_word[owner + 1])
-                    best[owner, item] = max(share, self._share(item, hashes[begin:end].tolist())), highest
+                    best[owner, item] = max(share, self._share(item, hashes[begin:end].tolist(), cosine)), highest
             for (owner, item), (share, cosine) in best.items():
                 if share:
                     out[at + owner].append({"item_id": self.ids[item], "share": share, "cosine": cosine})
         return out
 
-    def _share(self, number: int, region: list[int]) -> float:
+    def _share(self, number: int, region: list[int], cosine: float) -> float:
         """The share of an item's words that stand in order in ``region``; 0 where that makes no leak."""
-        item, distinct = self.words[number], self.distinct[number]
-        if len(distinct.intersection(region)) < self.rules.possible * len(distinct):
+        item, distinct, rules = self.words[number], self.distinct[number], self.rules
+        # Too few words say too little when half of them are others.
+        near = cosine >= rules.cosine and len(item) >= PASSAGE_WORDS
+        least = min(rules.possible, rules.reworded) if near else rules.possible
+        if len(distinct.intersection(region)) < least * len(distinct):
             return 0.0
         share = common_subsequence(item, region) / len(item)
-        answer = item[-self.rules.answer_words :]
+        answer = item[-rules.answer_words :]
         answered = any(region[i : i + len(answer)] == answer for i in range(len(region)))
-        return share if share >= self.rules.certain or share >= self.rules.possible and answered else 0.0
+        if share >= rules.certain or share >= rules.possible and answered:
+            return share
+        reworded = near and share >= rules.reworded and common_subsequence(answer, region[len(region) // 3 :]) >= rules.reworded_answer * len(answer)
+        return share if reworded else 0.0
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
