@@ -59,7 +59,11 @@ def near_duplicates(
     rows fall into one group.  A null id never names a group that has another
     id; a group of null ids only is kept.
     """
-    sets = materialize(_signed(texts, shingler, banding), "signatures")
+    return near_duplicate_groups(materialize(signatures(texts.select("id", "text"), shingler, banding), "signatures"), shingler, percent)
+
+
+def near_duplicate_groups(sets: DataFrame, shingler: Shingler = word_shingler(5), percent: int = 80) -> DataFrame:
+    """What ``near_duplicates`` returns, from written ``signatures`` made with the same ``shingler``."""
     nodes = sets.filter("n_shingles > 0").select("node", "bands").dropDuplicates(["node"])
     keys = nodes.select("node", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most")
@@ -85,8 +89,8 @@ def near_duplicates(
     )
 
 
-def _signed(texts: DataFrame, shingler: Shingler, banding: Banding) -> DataFrame:
-    """``texts`` with the size of each set, a hash that names it, and its band keys."""
+def signatures(texts: DataFrame, shingler: Shingler = word_shingler(5), banding: Banding = Banding()) -> DataFrame:
+    """``texts`` (id, text and any others) with the size of each set, a hash that names it, and its band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         minhash = CirculantMinHash(banding)
@@ -100,12 +104,12 @@ def _signed(texts: DataFrame, shingler: Shingler, banding: Banding) -> DataFrame
                 node = mix(np.array([mix(m).sum(dtype=np.uint64) for m in members], np.uint64) + sizes.astype(np.uint64))
                 part = rows.slice(at, len(chunk))
                 yield pa.record_batch(
-                    [part["id"], part["text"], pa.array(sizes, pa.int64()), pa.array(node.view(np.int64)), _lists(keys.ravel(), np.full(len(members), banding.bands))],
-                    ["id", "text", "n_shingles", "node", "bands"],
+                    [*part.columns, pa.array(sizes, pa.int64()), pa.array(node.view(np.int64)), _lists(keys.ravel(), np.full(len(members), banding.bands))],
+                    [*part.schema.names, "n_shingles", "node", "bands"],
                 )
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("id", "text").mapInArrow(sign, f"id {kind}, text string, n_shingles long, node long, bands array<long>")
+    given = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema)
+    return texts.mapInArrow(sign, f"{given}, n_shingles long, node long, bands array<long>")
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:

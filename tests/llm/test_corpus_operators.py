@@ -119,10 +119,16 @@ def test_personal_data_matches_plain_patterns(spark):
 
 
 def test_secrets_match_plain_patterns_and_owners(spark, no_rows):
+    anycase = lambda word: "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in word)
+    names = "|".join(map(anycase, ("password", "passwd", "secret", "token"))) + "|" + anycase("api") + "_?" + anycase("key")
+    plain = [
+        (rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24),
+    ]
+
     def find(t):
         return spans_digest(
-            [(m.start(), k, m.end()) for k, (_, p, g, least) in enumerate(secrets.BASE_KINDS) for m in re.finditer(p, t) if len(m[g]) >= least],
-            secrets.KINDS,
+            [(m.start(), k, m.end()) for k, (p, g, least) in enumerate(plain) for m in re.finditer(p, t) if len(m[g]) >= least],
+            ("assign", "access", "hex"),
         )
 
     got = secrets.document_secrets(spark, f"{DATA}/odd").collect()
@@ -133,6 +139,16 @@ def test_secrets_match_plain_patterns_and_owners(spark, no_rows):
     # Its own key is found twice: by its prefix and as a random-looking string.
     assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 9: 2, 10: 0}
     assert secrets.secret_spans(no_rows).count() == 0
+    # A long s and a Kelvin sign are no Latin letters of either case.
+    assert [k for _, k, *_ in secrets.candidates("\u017fecret=abcdef to\u212aen=abcdef ToKen=abcdef")] == [0]
+
+
+def test_a_value_in_many_texts_of_one_source_is_no_secret(spark):
+    # Made-up keys: one in a template, one in many copies of a single text.
+    template, own = "ghp_" + "Ab3dEf6hIj9k" * 3, "ghp_" + "Zy8xWv5uTs2r" * 3
+    rows = [(i, f"letter {i}: {template}", "s") for i in range(60)] + [(100 + i, f"use {own}", "s") for i in range(60)]
+    found = secrets.secret_spans(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "spans").collect()
+    assert {r["doc_id"]: bool(r["spans"]) for r in found} == {i: i >= 100 for i, *_ in rows}
 
 
 def test_prefix_hashes_find_common_extensions():
@@ -314,6 +330,26 @@ def test_reworded_and_short_benchmark_texts_are_found():
                 assert [leak["item_id"] for leak in finder.find([text.encode()])[0]] == [n]
 
 
+def test_paraphrases_are_found_by_their_place_in_the_latent_space():
+    """Some 35 words in 100 are others: too many for a copy, so the space has to show that the passages are alike."""
+    rng = np.random.default_rng(11)
+    words = np.array([f"word{i}" for i in range(4000)])
+    space = rng.normal(size=(1 << benchmark_leaks.FEATURE_BITS, benchmark_leaks.DIMENSIONS)).astype(np.float32)
+    items = [rng.choice(words, 48) for _ in range(60)]
+    texts = []
+    for item in items:
+        said = item.copy()
+        said[rng.choice(43, 17, replace=False)] = rng.choice(words, 17)
+        texts.append(" ".join([*rng.choice(words, 40), *said, *rng.choice(words, 40)]).encode())
+    held = lambda finder: [[leak["item_id"] for leak in leaks] for leaks in finder.find(texts)]
+    named = [(i, " ".join(item)) for i, item in enumerate(items)]
+    near = benchmark_leaks.Rules(cosine=0.5, possible=0.7)
+    found = held(benchmark_leaks.LeakFinder(named, space, near))
+    assert all(got in ([], [i]) for i, got in enumerate(found)) and sum(map(bool, found)) > 50
+    elsewhere = benchmark_leaks.LeakFinder(named, space, benchmark_leaks.Rules(cosine=1.1, possible=0.7))
+    assert not any(held(elsewhere))
+
+
 def test_likeness_counts_what_stands_between_differences():
     rng = np.random.default_rng(8)
     text = rng.integers(97, 123, 6000).astype(np.uint32)
