@@ -70,12 +70,13 @@ def near_duplicate_groups(sets: DataFrame, shingler: Shingler = word_shingler(5)
     members = materialize(keys.join(shared.select("key", "least"), "key"), "candidate-keys")
 
     candidates = members.select("node").distinct()
-    grams = materialize(
-        _sets_of(sets.select("node", "text").join(candidates, "node", "left_semi").dropDuplicates(["node"]), shingler), "candidate-sets"
+    # Texts travel instead of their shingles, which take several times the room.
+    texts = materialize(
+        sets.select("node", "n_shingles", "text").join(candidates, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts"
     )
-    links = materialize(_confirmed(members, grams, percent), "star-links")
+    links = materialize(_confirmed(members, texts, shingler, percent), "star-links")
     labels = connected_components(links)
-    more = materialize(_remaining_links(members, labels, grams, percent), "block-links")
+    more = materialize(_remaining_links(members, labels, texts, shingler, percent), "block-links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
@@ -116,38 +117,37 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
 
-def _sets_of(nodes: DataFrame, shingler: Shingler) -> DataFrame:
-    """The whole shingle sets of ``nodes`` (node, text): node, grams."""
+def _confirmed(members: DataFrame, texts: DataFrame, shingler: Shingler, percent: int) -> DataFrame:
+    """Links (a, b) between a key's nodes and its least node, confirmed on the whole sets."""
+    pairs = members.filter("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
+    both = pairs.join(texts.toDF("a", "n_a", "text_a"), "a").join(texts.toDF("b", "n_b", "text_b"), "b")
+    # Two sets share at most the smaller one and unite to at least the larger one.
+    possible = both.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for at, chunk in text_chunks(utf8_list(rows["text"])):
-                members = shingler(chunk)
-                grams = np.concatenate(members).view(np.int64)
-                yield pa.record_batch(
-                    [rows["node"].slice(at, len(chunk)), _lists(grams, np.array([len(m) for m in members]))], ["node", "grams"]
-                )
+            b, text_b = rows["b"].to_numpy(), rows["text_b"]
+            for at, chunk in text_chunks(utf8_list(rows["text_a"])):
+                _, first, which = np.unique(b[at : at + len(chunk)], return_index=True, return_inverse=True)
+                others = shingler(utf8_list(text_b.take(pa.array(at + first))))
+                linked = [alike(x, others[i], percent) for x, i in zip(shingler(chunk), which)]
+                yield rows.select(["a", "b"]).slice(at, len(chunk)).filter(pa.array(linked, pa.bool_()))
 
-    return nodes.select("node", "text").mapInArrow(expand, "node long, grams array<long>")
+    return possible.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def _confirmed(members: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between a key's nodes and its least node, confirmed on the whole sets."""
-    pairs = members.filter("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
-    sets = pairs.join(grams.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a").join(
-        grams.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b"
-    )
-    shared = F.size(F.array_intersect("x", "y"))
-    return sets.withColumn("shared", shared).filter(
-        100 * F.col("shared") >= percent * (F.size("x") + F.size("y") - F.col("shared"))
-    ).select("a", "b")
+def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted arrays of distinct hashes share ``percent`` of all that they hold."""
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * shared >= percent * (len(both) - shared)
 
 
-def _remaining_links(members: DataFrame, labels: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+def _remaining_links(members: DataFrame, labels: DataFrame, texts: DataFrame, shingler: Shingler, percent: int) -> DataFrame:
     """Links between nodes that share a key but not yet a component."""
     placed = members.select("key", "node").join(labels, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component")
-    ).join(grams.select("node", F.size("grams").alias("n")), "node")
+    ).join(texts.select("node", F.col("n_shingles").alias("n")), "node")
     mixed = placed.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n").alias("total"), *_names_of_set("node")
     ).filter("low != high and many > 2")
@@ -160,10 +160,10 @@ def _remaining_links(members: DataFrame, labels: DataFrame, grams: DataFrame, pe
     ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tasks = dealt.select(
         "key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "node", "component"
-    ).join(grams, "node")
+    ).join(texts.select("node", "text"), "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        a, b = joining_links(rows["node"].to_numpy(), rows["component"].to_numpy(), rows["grams"].tolist(), percent)
+        a, b = joining_links(rows["node"].to_numpy(), rows["component"].to_numpy(), shingler([t.encode() for t in rows["text"]]), percent)
         return pd.DataFrame({"a": a, "b": b})
 
     return tasks.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long")
