@@ -17,23 +17,26 @@ No pair is left out because its key is busy, and no task gets a whole key.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.llm.circulant import Banding, CirculantMinHash
 from pagelake.llm.components import connected_components
 from pagelake.llm.tables import read_documents
-from pagelake.llm.textarrays import TextBatch, distinct_per_text, mix, shingles, text_chunks, utf8_list
+from pagelake.llm.textarrays import CHUNK_BYTES, TextBatch, distinct_per_text, mix, shingles, text_chunks, utf8_list
 from pagelake.session import materialize
 
 #: Shingles in one block of a busy key's nodes.
 BLOCK_SHINGLES = 1 << 17
 #: Columns of the block comparison's matrix at a time.
 MATRIX_COLUMNS = 4096
+#: Groups up to so many nodes are compared pair by pair, larger ones as a matrix.
+SMALL_GROUP = 32
 
 
 #: Turns texts into sorted arrays of distinct hashes.
@@ -161,12 +164,78 @@ def _remaining_links(members: DataFrame, labels: DataFrame, texts: DataFrame, sh
     tasks = dealt.select(
         "key", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "node", "component"
     ).join(texts.select("node", "text"), "node")
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        a, b = joining_links(rows["node"].to_numpy(), rows["component"].to_numpy(), shingler([t.encode() for t in rows["text"]]), percent)
-        return pd.DataFrame({"a": a, "b": b})
-
-    return tasks.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long")
+    group = ["key", "i", "j"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, begins in whole_groups(batches, group):
+            sizes = pc.binary_length(rows["text"]).to_numpy()
+            # Slices of about CHUNK_BYTES that end where a group ends.
+            before = np.concatenate([[0], np.cumsum(sizes)])[begins] // CHUNK_BYTES
+            cuts = begins[np.concatenate([[True], before[1:] != before[:-1]])]
+            for a, b in zip(cuts, [*cuts[1:], len(rows)]):
+                part = rows.slice(a, b - a)
+                mine = begins[(begins >= a) & (begins < b)] - a
+                links = group_links(part["node"].to_numpy(), part["component"].to_numpy(), part["text"], mine, shingler, percent)
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in links], ["a", "b"])
+
+    # Most keys have a few nodes only, so many groups are compared at a time.
+    return tasks.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, "a long, b long")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows in tables that split no group of equal ``names``, and where each group begins."""
+    held = None
+    for rows in batches:
+        if not len(rows):
+            continue
+        rows = pa.Table.from_batches([rows])
+        held = rows if held is None else pa.concat_tables([held, rows])
+        begins = _group_begins(held, names)
+        if len(begins) > 1:
+            yield held.slice(0, begins[-1]), begins[:-1]
+            held = held.slice(begins[-1])
+    if held is not None:
+        yield held, _group_begins(held, names)
+
+
+def _group_begins(rows: pa.Table, names: list[str]) -> np.ndarray:
+    changed = np.zeros(len(rows), bool)
+    changed[0] = True
+    for name in names:
+        values = rows[name].to_numpy()
+        changed[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(changed)
+
+
+def group_links(
+    nodes: np.ndarray, components: np.ndarray, texts: pa.ChunkedArray, begins: np.ndarray, shingler: Shingler, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join components, every pair inside each group being compared."""
+    _, first, which = np.unique(nodes, return_index=True, return_inverse=True)
+    sets = shingler(utf8_list(texts.take(pa.array(first))))
+    sizes = np.array([len(x) for x in sets])
+    pairs, links = [np.zeros((2, 0), np.int64)], []
+    for begin, end in zip(begins, [*begins[1:], len(nodes)]):
+        if end - begin > SMALL_GROUP:
+            at = which[begin:end]
+            links.append(joining_links(nodes[begin:end], components[begin:end], [sets[i] for i in at], percent))
+        else:
+            pairs.append(begin + _pairs(end - begin))
+    a, b = np.concatenate(pairs, axis=1)
+    x, y = sizes[which[a]], sizes[which[b]]
+    use = (components[a] != components[b]) & (100 * np.minimum(x, y) >= percent * np.maximum(x, y))
+    # Nodes that share several keys are compared once.
+    a, b = np.unique(np.sort(which[np.stack([a[use], b[use]])], axis=0), axis=1)
+    linked = np.array([alike(sets[i], sets[j], percent) for i, j in zip(a, b)], bool)
+    a, b = first[a[linked]], first[b[linked]]
+    keep = joining(components[a], components[b])
+    links.append((nodes[a[keep]], nodes[b[keep]]))
+    return tuple(np.concatenate(side) for side in zip(*links))
+
+
+@cache
+def _pairs(n: int) -> np.ndarray:
+    return np.stack(np.triu_indices(n, 1))
 
 
 def _names_of_set(node: str) -> list[Column]:
@@ -202,7 +271,13 @@ def joining_links(
     linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
     linked &= components[:, None] != components[None, :]
     a, b = np.nonzero(np.triu(linked, 1))
-    root = {c: c for c in components.tolist()}
+    keep = joining(components[a], components[b])
+    return nodes[a[keep]], nodes[b[keep]]
+
+
+def joining(a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Places of the links between components ``a`` and ``b`` that join two not joined by earlier ones."""
+    root = {c: c for c in [*a.tolist(), *b.tolist()]}
 
     def find(c: int) -> int:
         while root[c] != c:
@@ -211,12 +286,12 @@ def joining_links(
         return c
 
     keep = []
-    for k, (x, y) in enumerate(zip(components[a].tolist(), components[b].tolist())):
+    for k, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
         x, y = find(x), find(y)
         if x != y:
             root[x] = y
             keep.append(k)
-    return nodes[a[keep]], nodes[b[keep]]
+    return keep
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pyarrow as pa
 
 from pagelake.llm import language_model
 from pagelake.llm.fuzzy_lines import repeated_lines
-from pagelake.llm.near_duplicates import _names_of_set
+from pagelake.llm.near_duplicates import _names_of_set, group_links, whole_groups, word_shingler
 from pagelake.llm.personal_data import personal_data, span_list
 
 
@@ -42,3 +43,35 @@ def test_lines_that_end_in_carriage_returns(spark):
     docs = spark.createDataFrame([(1, "OK then\r\n\r\n"), (2, "OK then\n\n \r"), (3, "\r\n\r")], "doc_id long, text string")
     rows = repeated_lines(docs).orderBy("doc_id").collect()
     assert [(r.doc_id, r.line, r.first_doc_id, r.kept) for r in rows] == [(1, 0, 1, True), (2, 0, 1, False)]
+
+
+def test_groups_cut_by_batches_are_compared_whole():
+    """Links found in small groups, whatever batches their rows arrive in, are those of a comparison of all pairs."""
+    rng = np.random.default_rng(5)
+    shingler = word_shingler(2)
+    base = [" ".join(rng.choice(list("abcdefgh"), 12)) for _ in range(12)]
+    texts = [f"{t} {'x' * int(k)}" for t in base for k in rng.integers(0, 3, 4)]
+    group = np.sort(rng.integers(0, 6, len(texts)))
+    rows = pa.record_batch([pa.array(group), pa.array(np.arange(len(texts))), pa.array(texts)], ["key", "node", "text"])
+    sets = shingler([t.encode() for t in texts])
+    expected = {
+        (i, j) for i in range(len(texts)) for j in range(i + 1, len(texts))
+        if group[i] == group[j] and len(np.intersect1d(sets[i], sets[j])) >= 0.8 * len(np.union1d(sets[i], sets[j]))
+    }
+    assert expected
+    for size in (1, 7, len(texts)):
+        found = []
+        for part, begins in whole_groups((rows.slice(i, size) for i in range(0, len(texts), size)), ["key"]):
+            node = part["node"].to_numpy()
+            found += zip(*(x.tolist() for x in group_links(node, node, part["text"], begins, shingler, 80)))
+        assert {tuple(sorted(p)) for p in found} <= expected
+        assert _parts(found, len(texts)) == _parts(expected, len(texts))
+
+
+def _parts(links, n: int) -> list[int]:
+    """The least node that each node reaches."""
+    label = list(range(n))
+    for _ in range(n):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
