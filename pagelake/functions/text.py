@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 # The characters Python's str.strip() removes: ASCII whitespace, the
 # information separators U+001C..U+001F, and Unicode spaces and line breaks.
-WHITESPACE_CLASS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+WHITESPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+WHITESPACE_CLASS = f"[{WHITESPACE}]"
 
 # Star-rating words and their values; any other word rates 0.
 RATING_WORDS = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
@@ -31,7 +32,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (Unicode-aware); keep inner spaces."""
-    return F.regexp_replace(_col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_price(c: Column | str) -> Column:
