@@ -35,6 +35,10 @@ U64 = np.uint64
 SCALE_BITS = 16
 GROUPS = 34
 CONTEXTS = 1 << 10
+#: Least part of the range, in 2**16, for ids that neither prediction has.  The
+#: rarest of ``MOST_ID`` ids needs about 1650 to have a part of its own; one
+#: right prediction after the other leaves 2051.
+LEAST_REST = 2048
 #: Ids between two updates of the group frequencies.
 REFRESH = 16
 #: Ids are coded as magnitude group and offset, up to this id.
@@ -84,7 +88,7 @@ class Mixer:
         self.two = (last * 40503 + before * 7919) >> 3 & (CONTEXTS - 1)
         a, b = self.after_two[self.row, self.two], self.after_one[self.row, self.one]
         wide_a = np.where(a >= 0, self.trust[0], 0)
-        wide_b = np.where((b >= 0) & (b != a), self.trust[1] * (65536 - wide_a) >> 16, 0)
+        wide_b = np.where((b >= 0) & (b != a), np.minimum(self.trust[1] * (65536 - wide_a) >> 16, 65536 - LEAST_REST - wide_a), 0)
         return a, b, wide_a, wide_b
 
     def update(self, ids: np.ndarray, a: np.ndarray, b: np.ndarray, group: np.ndarray) -> None:

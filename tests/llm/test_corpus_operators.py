@@ -197,6 +197,15 @@ def test_token_coder_round_trips():
         assert (token_files.decode_ids(code, filled, len(ids)) == ids).all()
 
 
+def test_rare_ids_are_coded_where_two_trusted_predictions_fail():
+    """Ids made up so that both predictions are nearly always right, differ, and then are both wrong."""
+    trusted = [30, 31, 40, 50, 31, 41, *[i for n in range(450) for i in (1084 + n, 7, 9)], *[5] * 300, 30, 31]
+    for rare in (8000, 40_000, token_files.MOST_ID):
+        ids = np.array([*trusted, rare, *[5] * 300])
+        code, filled = token_files.encode_ids(ids)
+        assert (token_files.decode_ids(code, filled, len(ids)) == ids).all()
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, odd_rows, no_rows):
     from tokenizers import Tokenizer
 
