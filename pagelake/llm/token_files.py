@@ -270,7 +270,7 @@ class WordTokenizer:
 
 @functools.cache
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One for each Python worker, which keeps its pieces from task to task."""
+    """One for each Python worker, as a vocabulary takes long to load."""
     return WordTokenizer(path)
 
 
@@ -312,6 +312,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 if size >= SEGMENT_IDS:
                     yield close()
                     doc_ids, coded, size, number = [], [], 0, number + 1
+        # A worker goes on to other jobs, which need the memory.
+        tokenizer.known.clear()
         if doc_ids:
             yield close()
 

@@ -224,6 +224,14 @@ def test_token_files_hold_the_tokenizers_ids(spark, odd_rows, no_rows):
         assert mine.encode(text) == mine._ids(text).tobytes()
 
 
+def test_workers_give_back_the_pieces_of_texts(spark):
+    path = tokenizer_path("byte_bpe_50k.json")
+    docs = spark.createDataFrame([(i, f"a b{i} c{i}") for i in range(100)], "doc_id long, text string")
+    assert token_files.token_digests(docs, path).count() == 100
+    left = spark.sparkContext.parallelize(range(8), 8).map(lambda _: len(token_files.word_tokenizer(path).known))
+    assert not any(left.collect())
+
+
 def test_language_scores(spark):
     held_out = lambda d: d is not None and zlib.crc32(str(d).encode()) % 5 == 1
     rows, counts = documents(spark), collections.Counter()
