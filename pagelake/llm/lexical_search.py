@@ -31,6 +31,8 @@ from pagelake.sources.store import table_path
 
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 22
+#: Blocks in a file.  Spark reads a file's blocks all at once, as it checks the size of row groups only every 100 rows.
+FILE_BLOCKS = 16
 #: Different (item, term) pairs sought at a time.
 SOUGHT_TERMS = 1 << 20
 #: Documents looked at before the strata left are weighed against the best found.
@@ -40,9 +42,9 @@ MERGE_PARTS = 64
 
 IS_TERM = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
-BLOCK = (
-    "n_terms long, doc_ids array<long>, lengths array<long>, terms array<long>, frequencies array<int>, places array<int>, counts array<int>"
-)
+#: The arrays of a block, each a column of little-endian bytes: Spark would spend several times their size on lists.
+ARRAYS = {"doc_ids": "<i8", "lengths": "<i8", "terms": "<i8", "frequencies": "<i4", "places": "<i4", "counts": "<i4"}
+BLOCK = "n_documents long, n_terms long, " + ", ".join(f"{name} binary" for name in ARRAYS)
 
 
 def text_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +89,19 @@ def _block(ids: np.ndarray, terms: np.ndarray, lengths: np.ndarray) -> pa.Record
     # One number for each term in a document, so that sorting them counts occurrences.
     pairs, counts = np.unique(term * len(order) + np.repeat(place, lengths), return_counts=True)
     values = {
-        "n_terms": np.array([len(terms)]), "doc_ids": ids[order], "lengths": lengths[order], "terms": distinct,
-        "frequencies": np.bincount(pairs // len(order)).astype(np.int32), "places": (pairs % len(order)).astype(np.int32),
-        "counts": counts.astype(np.int32),
+        "doc_ids": ids[order], "lengths": lengths[order], "terms": distinct, "frequencies": np.bincount(pairs // len(order)),
+        "places": pairs % len(order), "counts": counts,
     }
     return pa.record_batch(
-        [pa.array(v) if k == "n_terms" else pa.ListArray.from_arrays(np.array([0, len(v)], np.int32), v) for k, v in values.items()], list(values)
+        [pa.array([len(order)]), pa.array([len(terms)]), *[pa.array([values[name].astype(kind).tobytes()]) for name, kind in ARRAYS.items()]],
+        ["n_documents", "n_terms", *ARRAYS],
     )
 
 
+def _array(rows: pa.RecordBatch, name: str, row: int) -> np.ndarray:
+    return np.frombuffer(rows[name][row].as_buffer(), ARRAYS[name])
+
+
 def impact(counts: np.ndarray, m: np.ndarray) -> np.ndarray:
     """What occurrences of a term add to a score, before the term's weight: more, but ever less, for each further one."""
     return 1_000_000_000 * counts // (1000 * counts + 20 * m)
@@ -203,7 +209,7 @@ def search(index: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
     """
     spark = index.sparkSession
     found = None
-    totals = index.agg(F.sum(F.size("doc_ids")), F.sum("n_terms")).first()
+    totals = index.agg(F.sum("n_documents"), F.sum("n_terms")).first()
     wanted = materialize(_item_terms(items), "sought-terms")
     groups = max(-(-wanted.count() // SOUGHT_TERMS), 1)
     for g in range(groups if totals[0] else 0):
@@ -244,8 +250,8 @@ def _query(index: DataFrame, wanted: DataFrame, documents: int) -> Query:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), np.int64)
         for rows in batches:
-            for held, frequencies in zip(rows["terms"], rows["frequencies"]):
-                held, frequencies = held.values.to_numpy(), frequencies.values.to_numpy()
+            for i in range(rows.num_rows):
+                held, frequencies = _array(rows, "terms", i), _array(rows, "frequencies", i)
                 at = np.minimum(np.searchsorted(held, terms), len(held) - 1)
                 total += np.where(held[at] == terms, frequencies[at], 0)
         some = np.flatnonzero(total)
@@ -262,20 +268,19 @@ def _query(index: DataFrame, wanted: DataFrame, documents: int) -> Query:
 
 def _ranked(index: DataFrame, query: Query, k: int, documents: int, terms: int) -> DataFrame:
     """Every task's best documents for every item."""
-    columns = ["doc_ids", "lengths", "terms", "frequencies", "places", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranking = Ranking(query, k, documents, terms)
         for rows in batches:
             for i in range(rows.num_rows):
-                ranking.add({c: rows[c][i].values.to_numpy() for c in columns})
+                ranking.add({name: _array(rows, name, i) for name in ARRAYS})
         for item, (scores, ids) in zip(query.items, ranking.best):
             yield pa.record_batch([pa.array([item] * len(ids), pa.int64()), pa.array(ids), pa.array(scores)], ["item_id", "doc_id", "score"])
 
-    return index.select(*columns).mapInArrow(run, "item_id long, doc_id long, score long")
+    return index.select(*ARRAYS).mapInArrow(run, "item_id long, doc_id long, score long")
 
 
 def benchmark_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 best documents for every benchmark item."""
-    index = materialize(build_index(read_documents(spark, data_dir, "doc_id", "text")), "search-index")
+    index = materialize(build_index(read_documents(spark, data_dir, "doc_id", "text")), "search-index", FILE_BLOCKS)
     return search(index, spark.read.parquet(table_path(data_dir, "benchmark")))

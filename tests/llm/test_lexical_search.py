@@ -9,9 +9,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagelake.llm import lexical_search
 from pagelake.llm.lexical_search import benchmark_ranking, build_index, search
+from pagelake.session import materialize
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -85,3 +87,12 @@ def test_benchmark_ranking(spark, name):
         return [(r[key], r.text) for r in spark.read.parquet(f"{folder}/{table}.parquet").select(key, "text").collect()]
 
     assert rows(benchmark_ranking(spark, folder)) == plain_ranking(pairs("documents", "doc_id"), pairs("benchmark", "item_id"), 50)
+
+
+def test_files_of_the_index_hold_few_blocks(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(lexical_search, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(lexical_search, "materialize", lambda *a: written.append(materialize(*a)) or written[-1])
+    benchmark_ranking(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    files = [r["count"] for r in written[0].groupBy(F.input_file_name()).count().collect()]
+    assert len(files) > 1 and max(files) <= lexical_search.FILE_BLOCKS

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from pagelake.session import checkpoint_root, materialize, release_work
 
 
@@ -20,3 +22,8 @@ def test_materialize_cuts_lineage_and_release_removes_only_own_folders(spark, tm
     left = [p for p in os.listdir(os.path.join(root.replace("file:", ""), "pagelake")) if p.startswith("test-table-")]
     assert left == []
     assert keep.exists()
+
+
+def test_materialize_limits_the_rows_of_a_file(spark):
+    table = materialize(spark.range(10, numPartitions=1), "few-rows", 4)
+    assert sorted(r["count"] for r in table.groupBy(F.input_file_name()).count().collect()) == [2, 4, 4]
