@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark.sql.types import StringType, StructField, StructType
+
+from pagelake.operators import extract
 from pagelake.operators.extract import parse_pages
 
 PAGE = "<ul class='pager'><li class='next'><a href='page-2.html'>next</a></li></ul><div class='quote'></div>"
@@ -23,3 +27,12 @@ def test_prefilter_drops_pages_without_the_words(spark):
     out = parse_pages(pages, ["quotes"], keep=("fetch_id",))
     got = sorted((r["fetch_id"], len(r["quotes"])) for r in out.collect())
     assert got == [(1, 1), (3, 1)]
+
+
+def test_pages_are_parsed_a_few_at_a_time(spark):
+    n = 3 * extract.PAGES_AT_ONCE + 1
+    schema = StructType([StructField("url", StringType()), StructField("links", extract.KIND_TYPES["links"][0])])
+    pages = pa.record_batch([pa.array([f"p{i}" for i in range(n)]), pa.array([f"<a href='{i}'>x</a>" for i in range(n)])], ["url", "html"])
+    found = list(extract._page_mapper(["links"], ["url"], "html", schema)(iter([pages])))
+    assert max(b.num_rows for b in found) <= extract.PAGES_AT_ONCE
+    assert [r["links"][0]["href"] for b in found for r in b.to_pylist()] == [str(i) for i in range(n)]
