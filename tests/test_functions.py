@@ -100,3 +100,9 @@ def test_resolve_url_on_crawl_links(spark):
 
 def test_drop_fragment(spark):
     assert one_column(spark, ["http://a/b#c#d", "http://a/b", None], drop_fragment) == ["http://a/b", "http://a/b", None]
+
+
+def test_resolve_url_splits_each_url_once_per_part(spark):
+    urls = spark.range(1).selectExpr("string(id) base", "string(id) ref").select(resolve_url("base", "ref").alias("url"))
+    # Nine parts of the two URLs, and the folder of the base's path.
+    assert urls._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") <= 10
