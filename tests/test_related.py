@@ -15,10 +15,12 @@ import bruteforce as bf
 from conftest import data_dir
 from helpers import norm, rows_of
 from pagelake.functions import dom
+from pagelake.operators import similarity
 from pagelake.operators.linkrank import link_rank
 from pagelake.operators.overlap import most_shared_tags
 from pagelake.operators.similarity import similar_texts
 from pagelake.plans import books, pages, quotes
+from pagelake.session import materialize
 
 SCALES = ["sf0.001", "odd"]
 
@@ -216,3 +218,11 @@ def test_book_price_comparison(spark, store):
             best = min(row for rows in shops.values() for row in rows)
             out.append((title, len(shops), min(least), max(least), sum(least) / len(least), best[1], best[4]))
     same(books.book_price_comparison(spark, folder), out)
+
+
+def test_long_ids_are_written_once_per_text(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(similarity, "materialize", lambda df, name: written.append(df.dtypes) or materialize(df, name))
+    texts = spark.createDataFrame([("first", "a b"), ("second", "a b c"), ("third", "c d")], "id string, text string")
+    assert {(r.id, r.similar_id) for r in similar_texts(texts, 1).collect()} == {("first", "second"), ("second", "first"), ("third", "second")}
+    assert sum(("id", "string") in columns for columns in written) == 1
