@@ -203,13 +203,14 @@ def job_posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     company, location).  n_fetches counts the distinct fetches that showed
     it, and days_listed the whole days between its first and last sighting.
     """
-    from pagelake.operators.extract import may_contain, parse_pages
+    from pagelake.operators.extract import may_contain, parse_pages, write_parsed
     from pagelake.plans.common import spread_for_parsing
     from pagelake.sources.store import is_ok, read_crawl_pages
 
     pages = read_crawl_pages(spark, data_dir).select("url", "fetched_at", "fetch_id", "status", "html")
     src = spread_for_parsing(pages).filter(is_ok() & may_contain(F.col("html"), ["card-content"]))
     parsed = parse_pages(src, ["jobs"], keep=("url", "fetched_at", "fetch_id"), prefilter=False, copies_of="fetch_id")
+    parsed = write_parsed(parsed, "job-fetches")
     cards = parsed.select("fetched_at", "fetch_id", F.explode("jobs").alias("j")).select(
         *job_columns(F.lit(""), F.col("j"))[:3], "fetched_at", "fetch_id"
     )

@@ -306,7 +306,7 @@ def extract_records_generic(
     ``fields`` maps output names to specs (see ``extract_records``); the
     default pulls each product card's title, link, price text and rating class.
     """
-    from pagelake.operators.extract import extract_records
+    from pagelake.operators.extract import extract_records, write_parsed
     from pagelake.plans.common import spread_for_parsing
 
     fields = fields or {
@@ -324,7 +324,7 @@ def extract_records_generic(
         ("url", "fetch_id", "status", "has_html"),
     ).filter(F.coalesce((F.col("status") == 200) & F.col("has_html"), F.lit(False)))
     usable = spread_for_parsing(raw.select("url", "fetch_id", "status", "html")).filter(is_ok())
-    recs = extract_records(usable, container, fields, keep=["fetch_id"])
+    recs = write_parsed(extract_records(usable, container, fields, keep=["fetch_id"]), "records")
     winners = current.select(F.col("url").alias("page_url"), "fetch_id")
     # stored copies of a fetch parse to identical records: keep one
     current_recs = recs.join(winners, ["page_url", "fetch_id"], "left_semi")

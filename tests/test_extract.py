@@ -36,3 +36,16 @@ def test_pages_are_parsed_a_few_at_a_time(spark):
     found = list(extract._page_mapper(["links"], ["url"], "html", schema)(iter([pages])))
     assert max(b.num_rows for b in found) <= extract.PAGES_AT_ONCE
     assert [r["links"][0]["href"] for b in found for r in b.to_pylist()] == [str(i) for i in range(n)]
+
+
+def test_tasks_are_sent_a_few_pages_at_a_time(spark):
+    n, setting = 3 * extract.PAGES_AT_ONCE + 1, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows])], ["n"])
+
+    sent = [r["n"] for r in extract.write_parsed(spark.range(n, numPartitions=1).mapInArrow(sizes, "n long"), "sizes").collect()]
+    assert sum(sent) == n and max(sent) <= extract.PAGES_AT_ONCE
+    assert spark.conf.get(setting) == before
