@@ -39,7 +39,9 @@ STEP_WORDS = 8
 PASSAGE_STEPS = 3
 PASSAGE_WORDS = PASSAGE_STEPS * STEP_WORDS
 #: Passages of documents times passages of benchmark texts that are compared at once.
-COMPARED_AT_ONCE = 1 << 24
+COMPARED_AT_ONCE = 1 << 22
+#: Bytes of text searched at a time; their words and passages take many times as much memory.
+SEARCHED_BYTES = 1 << 19
 #: Benchmark texts searched for in one pass over the documents.
 ITEMS_AT_ONCE = 10_000
 
@@ -218,7 +220,7 @@ class LeakFinder:
     def find(self, texts: list[bytes]) -> list[list[dict]]:
         """For each text its leaks: item_id, share of the item's words, and cosine."""
         out = [[] for _ in texts]
-        for at, chunk in text_chunks(texts):
+        for at, chunk in text_chunks(texts, SEARCHED_BYTES):
             batch = TextBatch(chunk)
             hashes = batch.word_hashes()
             text, first, sums = _steps(batch, hashes, self.space)

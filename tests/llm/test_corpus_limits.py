@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
 from pagelake.llm import language_model
+from pagelake.llm.benchmark_leaks import DIMENSIONS, FEATURE_BITS, LeakFinder
 from pagelake.llm.fuzzy_lines import repeated_lines
 from pagelake.llm.near_duplicates import _names_of_set, group_links, whole_groups, word_shingler
 from pagelake.llm.personal_data import personal_data, span_list
@@ -39,6 +41,22 @@ def test_a_long_text_of_short_numbers(spark):
     assert time.time() - begun < 60
 
 
+def test_searching_many_texts_for_leaks_takes_little_memory():
+    space = np.random.default_rng(1).normal(size=(1 << FEATURE_BITS, DIMENSIONS)).astype(np.float32)
+    item = " ".join(f"item{i}" for i in range(30))
+    finder = LeakFinder([(1, item)], space)
+    texts = [" ".join(f"w{k}x{i}" for i in range(150)).encode() for k in range(3000)] + [item.encode()]
+    finder.find(texts)  # fills the tables that a process keeps
+    tracemalloc.start()
+    try:
+        found = finder.find(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [leak["item_id"] for leaks in found for leak in leaks] == [1] and found[-1]
+    assert peak < 40e6
+
+
 def test_lines_that_end_in_carriage_returns(spark):
     docs = spark.createDataFrame([(1, "OK then\r\n\r\n"), (2, "OK then\n\n \r"), (3, "\r\n\r")], "doc_id long, text string")
     rows = repeated_lines(docs).orderBy("doc_id").collect()
