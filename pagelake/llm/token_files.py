@@ -60,59 +60,85 @@ def _groups() -> tuple[np.ndarray, np.ndarray]:
 GROUP_FIRST, GROUP_BITS = _groups()
 
 
+#: The group of each id.
+GROUP_OF = np.repeat(np.arange(GROUPS), 1 << GROUP_BITS)[: MOST_ID + 1]
+
+
 class Mixer:
-    """The model state of many blocks side by side."""
+    """The model state of many blocks side by side.
+
+    Tables are flat, as one index finds its place in an array much faster
+    than two.  Contexts lie block by block, groups group by group.
+    """
+
+    #: Parts of the range that the groups share.
+    TOTAL = (1 << 14) + GROUPS
 
     def __init__(self, blocks: int):
+        self.blocks = blocks
         self.row = np.arange(blocks)
-        self.after_two = np.full((blocks, CONTEXTS), -1, np.int32)
-        self.after_one = np.full((blocks, CONTEXTS), -1, np.int32)
+        self.context_row = self.row * CONTEXTS
+        self.after_two = np.full(blocks * CONTEXTS, -1, np.int32)
+        self.after_one = np.full(blocks * CONTEXTS, -1, np.int32)
         #: Chance, in 2**16, that each prediction is right.
         self.trust = np.full((2, blocks), 1 << 13, np.int64)
-        self.counts = np.full((blocks, GROUPS), 2, np.int64) + np.minimum(GROUP_BITS, 12)
+        self.counts = np.repeat(2 + np.minimum(GROUP_BITS, 12), blocks).reshape(GROUPS, blocks)
+        #: Places in ``counts`` of the ids since the last update.
+        self.recent = np.zeros((REFRESH, blocks), np.int64)
         self.last = np.zeros((2, blocks), np.int64)
         self.seen = 0
         self._refresh()
 
     def _refresh(self) -> None:
-        sums = np.zeros((len(self.row), GROUPS + 1), np.int64)
-        np.cumsum(self.counts, axis=1, out=sums[:, 1:])
-        # Every group keeps a part of the range, however rare it is.
-        self.cumulated = (sums << 14) // sums[:, -1:] + np.arange(GROUPS + 1)
-        self.total = self.cumulated[0, -1]
+        sums = np.zeros((GROUPS + 1, self.blocks))
+        np.cumsum(self.counts, axis=0, out=sums[1:])
+        # Every group keeps a part of the range, however rare it is.  Doubles divide such small numbers exactly enough.
+        self.cumulated = (sums * (1 << 14) / sums[-1]).astype(np.int64) + np.arange(GROUPS + 1)[:, None]
+        self.upper = self.cumulated[1:].astype(np.int16)
 
     def predict(self) -> tuple[np.ndarray, ...]:
         """The two predicted ids and their widths, in 2**16, at the start of the range."""
         last, before = self.last
-        self.one = last & (CONTEXTS - 1)
-        self.two = (last * 40503 + before * 7919) >> 3 & (CONTEXTS - 1)
-        a, b = self.after_two[self.row, self.two], self.after_one[self.row, self.one]
-        wide_a = np.where(a >= 0, self.trust[0], 0)
-        wide_b = np.where((b >= 0) & (b != a), np.minimum(self.trust[1] * (65536 - wide_a) >> 16, 65536 - LEAST_REST - wide_a), 0)
+        self.one = (last & (CONTEXTS - 1)) + self.context_row
+        self.two = (last * 40503 + before * 7919 >> 3 & (CONTEXTS - 1)) + self.context_row
+        a, b = self.after_two.take(self.two), self.after_one.take(self.one)
+        self.has_a, self.has_b = a >= 0, (b >= 0) & (b != a)
+        wide_a = self.trust[0] * self.has_a
+        left = 65536 - wide_a
+        wide_b = np.minimum(self.trust[1] * left >> 16, left - LEAST_REST) * self.has_b
         return a, b, wide_a, wide_b
 
-    def update(self, ids: np.ndarray, a: np.ndarray, b: np.ndarray, group: np.ndarray) -> None:
-        self.trust[0] += np.where(a < 0, 0, ((a == ids) * 63000 + 500 - self.trust[0]) >> 4)
-        self.trust[1] += np.where((b < 0) | (b == a), 0, ((b == ids) * 63000 + 500 - self.trust[1]) >> 4)
-        self.after_two[self.row, self.two] = ids
-        self.after_one[self.row, self.one] = ids
-        self.counts[self.row, group] += 24
+    def part(self, place: np.ndarray, bits: np.ndarray, wide: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start of a group at ``place`` and width of one of its ids, in 2**32, after predictions ``wide`` in 2**16."""
+        unit = (65536 - wide << 16) // self.TOTAL
+        start = self.cumulated.take(place)
+        return unit * start, unit * (self.cumulated.take(place + self.blocks) - start) >> bits
+
+    def update(self, ids: np.ndarray, is_a: np.ndarray, is_b: np.ndarray, place: np.ndarray) -> None:
+        for trust, right, has in zip(self.trust, (is_a, is_b), (self.has_a, self.has_b)):
+            trust += (right * 63000 + 500 - trust >> 4) * has
+        self.after_two[self.two] = ids
+        self.after_one[self.one] = ids
+        self.recent[self.seen % REFRESH, : len(ids)] = place
         self.last[1] = self.last[0]
         self.last[0] = ids
         self.seen += 1
         if self.seen % REFRESH == 0:
+            self.counts += 24 * np.bincount(self.recent.ravel(), minlength=self.counts.size).reshape(self.counts.shape)
             self._refresh()
 
     def keep(self, blocks: int) -> None:
         """Go on with the first ``blocks`` blocks only."""
-        if blocks < len(self.row):
-            self.row = self.row[:blocks]
-            self.after_two, self.after_one, self.counts = self.after_two[:blocks], self.after_one[:blocks], self.counts[:blocks]
-            self.trust, self.last, self.cumulated = self.trust[:, :blocks], self.last[:, :blocks], self.cumulated[:blocks]
+        self.row, self.context_row = self.row[:blocks], self.context_row[:blocks]
+        self.trust, self.last = self.trust[:, :blocks], self.last[:, :blocks]
 
 
-def _group_of(ids: np.ndarray) -> np.ndarray:
-    return np.searchsorted(GROUP_FIRST, ids, side="right") - 1
+def _chosen(is_a: np.ndarray, is_b: np.ndarray, wide_a: np.ndarray, wide_b: np.ndarray, start: np.ndarray, step: np.ndarray) -> tuple:
+    """Start and width, in 2**32, of the ids' parts of the range."""
+    first = wide_a << 16
+    start = np.where(is_b, first, start) * ~is_a
+    size = np.where(is_a, first, np.where(is_b, wide_b << 16, step))
+    return start.view(U64), size.view(U64)
 
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -124,97 +150,97 @@ def encode_ids(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     if len(ids) and not 0 <= int(ids.min()) <= int(ids.max()) <= MOST_ID:
         raise ValueError(f"ids must lie between 0 and {MOST_ID}")
     blocks = -(-len(ids) // BLOCK_IDS)
-    padded = np.zeros(blocks * BLOCK_IDS, np.int64)
+    padded = np.zeros(blocks * BLOCK_IDS, np.int32)
     padded[: len(ids)] = ids
     table = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS).T)
-    groups = _group_of(table)
     last_length = len(ids) - (blocks - 1) * BLOCK_IDS
     model = Mixer(blocks)
     low, width = np.zeros(blocks, U64), np.full(blocks, (1 << 64) - 1, U64)
     out = np.zeros((blocks, BLOCK_IDS + 4), np.uint32)
-    filled = np.zeros(blocks, np.int64)
+    words, begin = out.reshape(-1), np.arange(blocks) * out.shape[1]
+    at = begin.copy()
     for t in range(BLOCK_IDS):
         if t == last_length:
             model.keep(blocks - 1)
         n = len(model.row)
         if not n:
             break
-        now, group = table[t, :n], groups[t, :n]
+        now = table[t, :n]
+        group = GROUP_OF.take(now)
         a, b, wide_a, wide_b = model.predict()
-        is_a, is_b = a == now, (b == now) & (b != a)
-        rest = 65536 - wide_a - wide_b
-        bits = GROUP_BITS[group]
+        is_a, is_b = a == now, (b == now) & model.has_b
+        place, wide = group * blocks + model.row, wide_a + wide_b
         # Positions within the 2**32 parts of the range.
-        start, end = model.cumulated[model.row, group], model.cumulated[model.row, group + 1]
-        unit = (rest << 16) // model.total
-        offset = now - GROUP_FIRST[group]
-        step = unit * (end - start) >> bits
-        start = (wide_a + wide_b << 16) + unit * start + step * offset
-        start = np.where(is_a, 0, np.where(is_b, wide_a << 16, start)).astype(U64)
-        size = np.where(is_a, wide_a << 16, np.where(is_b, wide_b << 16, step)).astype(U64)
+        start, step = model.part(place, GROUP_BITS.take(group), wide)
+        start += (wide << 16) + step * (now - GROUP_FIRST.take(group))
+        start, size = _chosen(is_a, is_b, wide_a, wide_b, start, step)
         part = width[:n] >> U64(32)
         moved = low[:n] + part * start
-        carry = np.flatnonzero(moved < low[:n])
-        at = filled[carry] - 1
+        carry = at[:n][moved < low[:n]] - 1
         while len(carry):
-            out[carry, at] += np.uint32(1)
-            again = out[carry, at] == 0
-            carry, at = carry[again], at[again] - 1
-        low[:n], width[:n] = moved, part * size
-        narrow = np.flatnonzero(width[:n] < U64(1 << 32))
-        out[narrow, filled[narrow]] = (low[narrow] >> U64(32)).astype(np.uint32)
-        filled[narrow] += 1
-        low[narrow] <<= U64(32)
-        width[narrow] <<= U64(32)
-        model.update(now, a, b, group)
+            words[carry] += np.uint32(1)
+            carry = carry[words[carry] == 0] - 1
+        part *= size
+        narrow = part < U64(1 << 32)
+        few = np.flatnonzero(narrow)
+        words[at.take(few)] = moved.take(few) >> U64(32)
+        at[:n] += narrow
+        shift = narrow * U64(32)
+        low[:n], width[:n] = moved << shift, part << shift
+        model.update(now, is_a, is_b, place)
     for shift in (32, 0):
-        out[np.arange(blocks), filled] = (low >> U64(shift)).astype(np.uint32)
-        filled += 1
+        words[at] = (low >> U64(shift)).astype(np.uint32)
+        at += 1
+    filled = at - begin
     return out[np.arange(out.shape[1]) < filled[:, None]].astype("<u4").tobytes(), filled
 
 
 def decode_ids(words: bytes, filled: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` ids that ``encode_ids`` coded."""
     blocks = len(filled)
-    code = np.zeros((blocks, int(filled.max(initial=0)) + 2), np.uint32)
-    code[np.arange(code.shape[1]) < filled[:, None]] = np.frombuffer(words, "<u4")
-    table = np.zeros((BLOCK_IDS, blocks), np.int64)
+    # A damaged block may ask for more words than it has, up to one for each id.
+    code = np.frombuffer(words + bytes(4 * BLOCK_IDS + 8), "<u4")
+    at = np.cumsum(filled) - filled
+    table = np.zeros((BLOCK_IDS, blocks), np.int32)
     last_length = count - (blocks - 1) * BLOCK_IDS
     model = Mixer(blocks)
-    value = code[:, 0].astype(U64) << U64(32) | code[:, 1]
+    value = code[at].astype(U64) << U64(32) | code[at + 1]
+    at += 2
     width = np.full(blocks, (1 << 64) - 1, U64)
-    read = np.full(blocks, 2)
     for t in range(BLOCK_IDS):
         if t == last_length:
             model.keep(blocks - 1)
+            value, width, at = value[: blocks - 1], width[: blocks - 1], at[: blocks - 1]
         n = len(model.row)
         if not n:
             break
         a, b, wide_a, wide_b = model.predict()
-        rest = 65536 - wide_a - wide_b
-        unit = (rest << 16) // model.total
-        part = width[:n] >> U64(32)
-        spot = np.minimum(value[:n] // part, U64((1 << 32) - 1)).astype(np.int64)
-        is_a = spot < wide_a << 16
-        is_b = ~is_a & (spot < wide_a + wide_b << 16)
-        tail = np.maximum(spot - (wide_a + wide_b << 16), 0)
-        group = (model.cumulated[:, 1:] <= np.minimum(tail // unit, model.total - 1)[:, None]).sum(axis=1)
-        start, end = model.cumulated[model.row, group], model.cumulated[model.row, group + 1]
-        step = unit * (end - start) >> GROUP_BITS[group]
-        offset = np.minimum((tail - unit * start) // step, (1 << GROUP_BITS[group]) - 1)
-        now = np.where(is_a, a, np.where(is_b, b, GROUP_FIRST[group] + offset))
-        start = (wide_a + wide_b << 16) + unit * start + step * offset
-        start = np.where(is_a, 0, np.where(is_b, wide_a << 16, start)).astype(U64)
-        size = np.where(is_a, wide_a << 16, np.where(is_b, wide_b << 16, step)).astype(U64)
-        value[:n] -= part * start
-        width[:n] = part * size
-        narrow = np.flatnonzero(width[:n] < U64(1 << 32))
-        value[narrow] = value[narrow] << U64(32) | code[narrow, np.minimum(read[narrow], code.shape[1] - 1)]
-        width[narrow] <<= U64(32)
-        read[narrow] += 1
+        wide = wide_a + wide_b
+        part = width >> U64(32)
+        spot = np.minimum(value // part, U64((1 << 32) - 1)).view(np.int64)
+        is_a, below = spot < wide_a << 16, spot < wide << 16
+        is_b = below & ~is_a
+        tail = np.maximum(spot - (wide << 16), 0)
+        # Doubles hold these numbers, so their quotients round down as those of integers do.
+        share = np.minimum(tail / ((65536 - wide << 16) // model.TOTAL), model.TOTAL - 1).astype(np.int16)
+        group = np.add.reduce((model.upper[:, :n] <= share).view(np.int8), axis=0, dtype=np.int8).astype(np.int64)
+        place, bits = group * blocks + model.row, GROUP_BITS.take(group)
+        start, step = model.part(place, bits, wide)
+        offset = np.minimum(((tail - start) / step).astype(np.int64), (1 << bits) - 1)
+        now = np.where(is_a, a, np.where(is_b, b, GROUP_FIRST.take(group) + offset))
+        start, size = _chosen(is_a, is_b, wide_a, wide_b, start + (wide << 16) + step * offset, step)
+        value -= part * start
+        width = part * size
+        narrow = width < U64(1 << 32)
+        few = np.flatnonzero(narrow)
+        shift = narrow * U64(32)
+        value <<= shift
+        width <<= shift
+        value[few] |= code.take(at.take(few))
+        at += narrow
         table[t, :n] = now
-        model.update(now, a, b, _group_of(now))
-    return table.T.reshape(-1)[:count]
+        model.update(now, is_a, is_b, np.where(below, GROUP_OF.take(now) * blocks + model.row, place))
+    return table.T.reshape(-1)[:count].astype(np.int64)
 
 
 def block_checksums(ids: np.ndarray) -> list[int]:
@@ -240,9 +266,11 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([r"\s\s", r"^\s", r"\s$", *map(re.escape, special)]))
+        self.with_space = [x for x in special if " " in x]
         # Byte-level vocabularies write a leading space as U+0120.
         self.after_space = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.after_space[[i for t, i in self.tokenizer.get_vocab().items() if t[0] == "\u0120"]] = True
+        #: Ids of pieces, which are named without their leading space.
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -250,22 +278,25 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        if not text or self.whole.search(text) or "\0" in text:
-            return self._ids(text).tobytes()
-        first, *pieces = text.replace(" ", "\0 ").split("\0")
+        first, *pieces = text.split(" ")
         known = self.known
-        new = [p for p in set(pieces) if p not in known]
+        different = set(pieces)
+        new = list(different.difference(known))
+        joined = " ".join(["", *new])
+        # Known pieces have been through this test, so it need not see the whole text.
+        if not first or self.whole.search(first) or self.whole.search(f".{joined} .") or any(x in text for x in self.with_space):
+            return self._ids(text).tobytes()
         if new:
             # Encoded as one text, pieces begin where an id holds a space.
-            ids = self._ids("".join(new))
+            ids = self._ids(joined)
             cuts = np.flatnonzero(self.after_space[ids]).tolist()
             raw = ids.tobytes()
             found = {p: raw[4 * a : 4 * b] for p, a, b in zip(new, cuts, [*cuts[1:], len(ids)])}
             if len(known) + len(new) > self.MOST_PIECES:
-                known = {p: known[p] for p in set(pieces) if p in known} | found
+                known = {p: known[p] for p in different if p in known} | found
             else:
                 known.update(found)
-        return self._ids(first).tobytes() + b"".join([known[p] for p in pieces])
+        return self._ids(first).tobytes() + b"".join(map(known.__getitem__, pieces))
 
 
 @functools.cache

@@ -197,6 +197,18 @@ def test_token_coder_round_trips():
         assert (token_files.decode_ids(code, filled, len(ids)) == ids).all()
 
 
+def test_files_written_earlier_stay_readable():
+    code, filled = token_files.encode_ids(np.arange(5000) ** 2 % 977 * 50)
+    assert (zlib.crc32(code), filled.tolist()) == (2388884656, [841, 839, 447])
+
+
+def test_words_are_encoded_once_whatever_characters_they_hold():
+    mine = token_files.WordTokenizer(tokenizer_path("byte_bpe_50k.json"))
+    text = "a\0 b\0c first\nsecond b\0c"
+    assert mine.encode(text) == mine._ids(text).tobytes()
+    assert set(mine.known) == {"b\0c", "first\nsecond"}
+
+
 def test_rare_ids_are_coded_where_two_trusted_predictions_fail():
     """Ids made up so that both predictions are nearly always right, differ, and then are both wrong."""
     trusted = [30, 31, 40, 50, 31, 41, *[i for n in range(450) for i in (1084 + n, 7, 9)], *[5] * 300, 30, 31]
